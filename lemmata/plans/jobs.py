@@ -77,3 +77,23 @@ def lemmatize_keyed_texts(df: DataFrame, lexicon: Lexicon, keys: list[str], text
                           lang: str = "lang") -> DataFrame:
     """Lemmatize any keyed text table (unique on ``keys``), keeping the keys."""
     return lemmatize_rows(df, lexicon, keys=keys, text=text, lang=lang).drop("model_lang", "lemmas")
+
+
+def serve_requests_job(
+    spark: SparkSession, requests_path: str, lexicon_root: str, output_path: str, route: str
+) -> DataFrame:
+    """Answer every logged request of one route and write one reply per request.
+
+    Rejected requests are kept with their error and a null response; a
+    redelivered request is answered once, from its earliest delivery.
+    """
+    from lemmata.operators.requests import serve_lines, serve_multiset
+    from lemmata.sources.payloads import validate_payloads
+    from lemmata.sources.tables import LEMMA_REQUESTS_SCHEMA
+
+    requests = read_parquet(spark, requests_path, LEMMA_REQUESTS_SCHEMA)
+    lexicon = Lexicon.load(spark, lexicon_root)
+    validated = validate_payloads(requests, lexicon)
+    serve = {"lines": serve_lines, "multiset": serve_multiset}[route]
+    write_table(serve(validated, lexicon), output_path)
+    return spark.read.parquet(output_path)

@@ -152,3 +152,88 @@ def consolidated_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_ngram_counts(read_table(tune_session(spark), data_dir, "ngram_counts"), _lexicon(spark, data_dir))
+
+
+# --- requests ---------------------------------------------------------------
+
+
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lemmata.sources.payloads import validate_payloads as validate
+
+    requests = read_table(tune_session(spark), data_dir, "lemma_requests")
+    return validate(requests, _lexicon(spark, data_dir))
+
+
+def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged request judged on its earliest delivery: null error or the reason."""
+    return _validated(spark, data_dir).select("request_id", "route", "error")
+
+
+def parse_lines_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 'lines' bodies as numbered text rows in document order."""
+    from lemmata.sources.payloads import parse_lines_json as parse
+
+    return parse(_validated(spark, data_dir))
+
+
+def parse_term_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 'multiset' bodies as term/count rows."""
+    from lemmata.sources.payloads import parse_term_counts_json as parse
+
+    return parse(_validated(spark, data_dir))
+
+
+def serve_lines_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reply per 'lines' request, written by the serving job and read back."""
+    root = work_path(spark, "lexicon")
+    jobs.install_lexicon(spark, table_path(data_dir, "lexicon_imports"), root)
+    out = work_path(spark, "lines-replies")
+    return jobs.serve_requests_job(spark, table_path(data_dir, "lemma_requests"), root, out, route="lines")
+
+
+def serve_multiset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reply per 'multiset' request, written by the serving job and read back."""
+    root = work_path(spark, "lexicon")
+    jobs.install_lexicon(spark, table_path(data_dir, "lexicon_imports"), root)
+    out = work_path(spark, "multiset-replies")
+    return jobs.serve_requests_job(spark, table_path(data_dir, "lemma_requests"), root, out, route="multiset")
+
+
+def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and deliveries per route, raw language and validation outcome."""
+    from lemmata.operators.requests import request_error_summary as summary
+
+    return summary(_validated(spark, data_dir))
+
+
+def request_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that reached the log more than once."""
+    from lemmata.operators.requests import request_redeliveries as redeliveries
+
+    return redeliveries(read_table(tune_session(spark), data_dir, "lemma_requests"))
+
+
+def daily_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures and parsed items per UTC day, route and model language."""
+    from lemmata.operators.requests import daily_request_volume as volume
+
+    return volume(_validated(spark, data_dir))
+
+
+def lines_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's renumbered lemmatized lines as one JSON reply object."""
+    from lemmata.operators.replies import json_objects
+
+    lines = lemmatize_lines(spark, data_dir)
+    return json_objects(lines, ["batch_id"], "line_no", F.col("line_no"), F.col("lemmatized"), count_name="n_lines")
+
+
+def term_counts_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consolidated term table as one JSON object from lemma to count, in UTF-16 key order."""
+    from lemmata.functions.text import utf16_key
+    from lemmata.operators.replies import json_objects_by_key
+
+    terms = consolidated_terms(spark, data_dir)
+    return json_objects_by_key(
+        terms, ["batch_id", "lang"], utf16_key("lemma"), F.col("lemma"), F.col("freq")
+    ).select("batch_id", "lang", "body")
