@@ -22,7 +22,7 @@ TERM_POLICIES = ("first", "sum")
 NGRAM_POLICIES = ("first_times_variants", "first", "sum")
 
 
-def _lemmatized_items(
+def lemmatized_items(
     counts: DataFrame, lexicon: Lexicon, item: str, by: Sequence[str], lang: str, extra_aggs: dict
 ) -> DataFrame:
     """Sum repeated items per table, then lemmatize each distinct item once.
@@ -58,7 +58,7 @@ def consolidate_term_counts(
     """
     if on_collision not in TERM_POLICIES:
         raise ValueError(f"on_collision must be one of {TERM_POLICIES}")
-    lem = _lemmatized_items(counts, lexicon, term, by, lang, {})
+    lem = lemmatized_items(counts, lexicon, term, by, lang, {})
     group = [*by] if lang in by else [*by, lang]
     out = lem.groupBy(*group, "lemma").agg(
         F.min(F.struct(utf16_key(term).alias("k"), F.col(term).alias("term"), F.col("freq").alias("freq"))).alias("r"),
@@ -89,7 +89,7 @@ def consolidate_ngram_counts(
     """
     if policy not in NGRAM_POLICIES:
         raise ValueError(f"policy must be one of {NGRAM_POLICIES}")
-    lem = _lemmatized_items(counts, lexicon, ngram, by, lang, {"n": F.min("n")})
+    lem = lemmatized_items(counts, lexicon, ngram, by, lang, {"n": F.min("n")})
     group = [*by] if lang in by else [*by, lang]
     out = lem.groupBy(*group, "lemma").agg(
         F.min(

@@ -83,19 +83,23 @@ def token_rows(
     text: str = "text",
     lang: str = "lang",
     carry: Sequence[str] = (),
+    outer: bool = False,
 ) -> DataFrame:
     """One row per token of the lemmatizable rows of ``df``, with its lemma.
 
     Rows with a null language, a null text, or a language without a lexicon
-    give no token rows; a text with no tokens gives none either. Output:
-    keys, carry, ``lang``, ``model_lang``, ``pos``, ``token``, ``lemma``, ``known``.
+    give no token rows; a text with no tokens gives none either, unless
+    ``outer`` is set, in which case it gives one row with null pos and token.
+    Output: keys, carry, ``lang``, ``model_lang``, ``pos``, ``token``,
+    ``lemma``, ``known``.
     """
     ann = annotate_language(df, lexicon, lang)
     ok = ann.where(F.col(lang).isNotNull() & F.col("_has_lex") & F.col(text).isNotNull())
     carried = [c for c in carry if c not in keys and c != lang]
     lang_cols = [] if lang in keys else [lang]
     exploded = ok.select(
-        *keys, *carried, *lang_cols, "_model", "_model_lang", F.posexplode(tokenize(text)).alias("pos", "token")
+        *keys, *carried, *lang_cols, "_model", "_model_lang",
+        (F.posexplode_outer if outer else F.posexplode)(tokenize(text)).alias("pos", "token"),
     )
     return lookup(exploded, lexicon).select(
         *keys,

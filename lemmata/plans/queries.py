@@ -237,3 +237,112 @@ def term_counts_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_objects_by_key(
         terms, ["batch_id", "lang"], utf16_key("lemma"), F.col("lemma"), F.col("freq")
     ).select("batch_id", "lang", "body")
+
+
+# --- corpus statistics over the current lines --------------------------------
+
+
+def _current_lines_lemmatized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines with model_lang, lemmas array, lemmatized text and error."""
+    current = current_records(_records(spark, data_dir))
+    return lemmatize_rows(current, _lexicon(spark, data_dir), keys=["batch_id", "line_key"], carry=["submitted_at"])
+
+
+def lemma_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences, lines and forms of each lemma per language over current lines."""
+    from lemmata.operators import analysis
+
+    return analysis.lemma_frequencies(current_token_rows(spark, data_dir))
+
+
+def top_lemmas_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent word lemmas of each language, with their share."""
+    from lemmata.operators import analysis
+
+    return analysis.top_lemmas(lemma_frequencies(spark, data_dir), 20)
+
+
+def lemma_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tf-idf of each lemma in each current line, within its language."""
+    from lemmata.operators import analysis
+
+    return analysis.lemma_tfidf(current_token_rows(spark, data_dir))
+
+
+def unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens missing from the installed lexicon, per language."""
+    from lemmata.operators import analysis
+
+    return analysis.unknown_tokens(current_token_rows(spark, data_dir))
+
+
+def top_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent unknown word tokens per language."""
+    from lemmata.operators import analysis
+
+    return analysis.top_unknown_tokens(unknown_tokens(spark, data_dir), 50)
+
+
+def _current_tokens_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = current_records(_records(spark, data_dir))
+    return token_rows(current, _lexicon(spark, data_dir), keys=["batch_id", "line_key"], outer=True)
+
+
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of word tokens in current lines that the installed lexicon knows, per language."""
+    from lemmata.operators import analysis
+
+    return analysis.lexicon_coverage(_current_tokens_outer(spark, data_dir))
+
+
+def lexicon_coverage_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon coverage per submitted batch, with failed lines and languages seen."""
+    from lemmata.operators import analysis
+
+    lexicon = _lexicon(spark, data_dir)
+    current = current_records(_records(spark, data_dir))
+    lemmatized = lemmatize_rows(current, lexicon, keys=["batch_id", "line_key"])
+    tokens = token_rows(current, lexicon, keys=["batch_id", "line_key"], outer=True)
+    return analysis.lexicon_coverage_by_batch(lemmatized, tokens)
+
+
+def lemma_form_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known surface forms of each lemma occurring in current lines, with counts."""
+    from lemmata.operators import analysis
+
+    return analysis.lemma_form_usage(current_token_rows(spark, data_dir))
+
+
+def lemma_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent word-lemma pairs per language over current lines."""
+    from lemmata.operators import analysis
+
+    lines = _current_lines_lemmatized(spark, data_dir).where(F.col("error").isNull() & F.col("lemmas").isNotNull())
+    return analysis.lemma_bigrams(lines)
+
+
+def lines_with_equal_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines with different raw texts but equal lemmatized texts, per language."""
+    from lemmata.operators import analysis
+
+    current = current_records(_records(spark, data_dir))
+    lem = lemmatize_rows(current, _lexicon(spark, data_dir), keys=["batch_id", "line_key"])
+    with_text = lem.join(current.select("batch_id", "line_key", "text"), ["batch_id", "line_key"])
+    return analysis.lines_with_equal_lemmas(with_text)
+
+
+def term_collision_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmas of each term table where terms collided, with the count the first-term rule drops."""
+    from lemmata.operators import analysis
+
+    return analysis.term_collision_losses(consolidated_terms(spark, data_dir))
+
+
+def lemma_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term counts summed per language and lemma over all tables."""
+    from lemmata.operators import analysis
+    from lemmata.operators.counts import lemmatized_items
+
+    counts = read_table(tune_session(spark), data_dir, "term_counts")
+    items = lemmatized_items(counts, _lexicon(spark, data_dir), "term", ["batch_id", "lang"], "lang", {})
+    return analysis.lemma_totals(items)

@@ -244,3 +244,144 @@ SELECT batch_id, lang, lemma, arg_min_null(ngram, {UTF16_KEY_SQL.format(x="ngram
        arg_min_null(freq, {UTF16_KEY_SQL.format(x="ngram")}) * count(*) AS freq, CAST(sum(freq) AS BIGINT) AS total
 FROM ngram_lemmas GROUP BY batch_id, lang, lemma""",
 )
+
+_CORPUS = (INSTALLED_CTE, CURRENT_CTE, CURRENT_TOKENS_CTE)
+_LETTER = "regexp_matches({x}, '\\p{{L}}')"
+
+
+def _letter(x: str) -> str:
+    return _LETTER.format(x=x)
+
+
+LEMMA_FREQUENCIES_SQL = with_ctes(
+    *_CORPUS,
+    body="""
+SELECT model_lang AS lang, lemma, count(*) AS occurrences,
+       count(DISTINCT (batch_id, line_key)) AS lines, count(DISTINCT token) AS forms
+FROM current_tokens GROUP BY model_lang, lemma""",
+)
+
+TOP_LEMMAS_PER_LANGUAGE_SQL = with_ctes(
+    *_CORPUS,
+    f"""
+freq AS (SELECT model_lang AS lang, lemma, count(*) AS occurrences FROM current_tokens
+         WHERE {_letter('lemma')} GROUP BY model_lang, lemma)""",
+    body="""
+SELECT lang, CAST(rank AS INTEGER) AS rank, lemma, occurrences, share FROM (
+  SELECT lang, lemma, occurrences,
+         row_number() OVER (PARTITION BY lang ORDER BY occurrences DESC, lemma) AS rank,
+         occurrences / sum(occurrences) OVER (PARTITION BY lang) AS share
+  FROM freq) WHERE rank <= 20""",
+)
+
+LEMMA_TFIDF_SQL = with_ctes(
+    *_CORPUS,
+    """
+c AS (SELECT batch_id, line_key, model_lang AS lang, lemma, count(*) AS cnt
+      FROM current_tokens GROUP BY ALL),
+l AS (SELECT batch_id, line_key, sum(cnt) AS len FROM c GROUP BY ALL),
+d AS (SELECT lang, lemma, count(*) AS df FROM c GROUP BY ALL),
+n AS (SELECT lang, count(DISTINCT (batch_id, line_key)) AS n FROM c GROUP BY ALL)""",
+    body="""
+SELECT c.batch_id, c.line_key, c.lemma, c.lang, c.cnt AS count, c.cnt / l.len AS tf,
+       ln(n.n / d.df) AS idf, c.cnt / l.len * ln(n.n / d.df) AS tfidf
+FROM c JOIN l USING (batch_id, line_key) JOIN d USING (lang, lemma) JOIN n USING (lang)""",
+)
+
+UNKNOWN_TOKENS_SQL = with_ctes(
+    *_CORPUS,
+    body=f"""
+SELECT model_lang AS lang, token, count(*) AS occurrences, count(DISTINCT (batch_id, line_key)) AS lines
+FROM current_tokens WHERE {_letter('token')} AND NOT known GROUP BY model_lang, token""",
+)
+
+TOP_UNKNOWN_TOKENS_SQL = with_ctes(
+    *_CORPUS,
+    f"""
+u AS (SELECT model_lang AS lang, token, count(*) AS occurrences, count(DISTINCT (batch_id, line_key)) AS lines
+      FROM current_tokens WHERE {_letter('token')} AND NOT known GROUP BY model_lang, token)""",
+    body="""
+SELECT lang, CAST(rank AS INTEGER) AS rank, token, occurrences, lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY occurrences DESC, lines DESC, token) AS rank FROM u)
+WHERE rank <= 50""",
+)
+
+_LINE_COUNTS = f"""
+line_counts AS (
+  SELECT c.batch_id, c.line_key, c.model_lang, c.lang, c.error_free,
+         count(t.token) AS tokens,
+         count(*) FILTER (WHERE t.token IS NOT NULL AND {_letter('t.token')}) AS word_tokens,
+         count(*) FILTER (WHERE t.token IS NOT NULL AND {_letter('t.token')} AND t.known) AS known,
+         count(*) FILTER (WHERE t.token IS NOT NULL AND t.lemma <> t.token) AS changed
+  FROM (SELECT *, lang IS NOT NULL AND has_lex AND text IS NOT NULL AS error_free FROM current_lines) c
+  LEFT JOIN current_tokens t USING (batch_id, line_key)
+  GROUP BY ALL
+)"""
+
+LEXICON_COVERAGE_SQL = with_ctes(
+    *_CORPUS,
+    _LINE_COUNTS,
+    body="""
+SELECT model_lang AS lang, count(*) AS lines, sum(tokens)::BIGINT AS tokens, sum(word_tokens)::BIGINT AS word_tokens,
+       sum(known)::BIGINT AS known, sum(changed)::BIGINT AS changed,
+       CASE WHEN sum(word_tokens) > 0 THEN sum(known) / sum(word_tokens) END AS coverage
+FROM line_counts WHERE error_free GROUP BY model_lang""",
+)
+
+LEXICON_COVERAGE_BY_BATCH_SQL = with_ctes(
+    *_CORPUS,
+    _LINE_COUNTS,
+    body="""
+SELECT batch_id, count(*) AS lines,
+       count(*) FILTER (WHERE lang IS NOT NULL AND NOT (lang IS NOT NULL AND model_lang IS NOT NULL AND error_free)
+                        AND NOT EXISTS (SELECT 1 FROM installed_pairs p WHERE p.model = CASE WHEN lc.lang = 'en' THEN 'lemma_antbnc' ELSE 'lemma' END AND p.lang = lc.model_lang)) AS failed,
+       sum(tokens)::BIGINT AS tokens, sum(word_tokens)::BIGINT AS word_tokens, sum(known)::BIGINT AS known,
+       CASE WHEN sum(word_tokens) > 0 THEN sum(known) / sum(word_tokens) END AS coverage,
+       count(DISTINCT lang) AS langs
+FROM line_counts lc GROUP BY batch_id""",
+)
+
+LEMMA_FORM_USAGE_SQL = with_ctes(
+    *_CORPUS,
+    body="""
+SELECT model_lang AS lang, lemma, token, count(*) AS occurrences FROM current_tokens WHERE known
+GROUP BY model_lang, lemma, token""",
+)
+
+LEMMA_BIGRAM_COUNTS_SQL = with_ctes(
+    *_CORPUS,
+    f"""
+pairs AS (
+  SELECT a.batch_id, a.line_key, a.model_lang AS lang, a.lemma AS first, b.lemma AS second
+  FROM current_tokens a JOIN current_tokens b
+    ON a.batch_id = b.batch_id AND a.line_key = b.line_key AND b.pos = a.pos + 1
+  WHERE {_letter('a.lemma')} AND {_letter('b.lemma')})""",
+    body="""
+SELECT lang, first, second, count(*) AS occurrences, count(DISTINCT (batch_id, line_key)) AS lines
+FROM pairs GROUP BY ALL""",
+)
+
+LINES_WITH_EQUAL_LEMMAS_SQL = with_ctes(
+    *_CORPUS,
+    LEMMATIZED_CTE,
+    body="""
+SELECT model_lang AS lang, lemmatized, count(*) AS lines, count(DISTINCT text) AS texts
+FROM lemmatized WHERE error IS NULL AND lemmatized IS NOT NULL AND lemmatized <> ''
+GROUP BY ALL HAVING count(DISTINCT text) >= 2""",
+)
+
+TERM_COLLISION_LOSSES_SQL = with_ctes(
+    INSTALLED_CTE,
+    _TERMS_CTE,
+    body="""
+SELECT batch_id, lang, lemma, term, variants, freq, CAST(total AS BIGINT) AS total, CAST(total - freq AS BIGINT) AS lost
+FROM consolidated WHERE variants >= 2""",
+)
+
+LEMMA_TOTALS_SQL = with_ctes(
+    INSTALLED_CTE,
+    _TERMS_CTE,
+    body="""
+SELECT lang, lemma, CAST(sum(freq) AS BIGINT) AS total, count(DISTINCT batch_id) AS batches, count(DISTINCT term) AS terms
+FROM term_lemmas GROUP BY lang, lemma""",
+)
