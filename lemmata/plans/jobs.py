@@ -97,3 +97,25 @@ def serve_requests_job(
     serve = {"lines": serve_lines, "multiset": serve_multiset}[route]
     write_table(serve(validated, lexicon), output_path)
     return spark.read.parquet(output_path)
+
+
+def quarantine_text_records_job(
+    spark: SparkSession, records_path: str, lexicon_root: str, quarantine_path: str, clean_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write flagged submitted lines (with a reason) and the remaining lines, unchanged."""
+    from lemmata.operators.quarantine import flag_text_records
+
+    records = read_parquet(spark, records_path, TEXT_RECORDS_SCHEMA)
+    flagged = flag_text_records(records, Lexicon.load(spark, lexicon_root))
+    staged = work_path_for(spark, "flagged")
+    write_table(flagged, staged)
+    judged = spark.read.parquet(staged)
+    write_table(judged.where("reason IS NOT NULL"), quarantine_path)
+    write_table(judged.where("reason IS NULL").drop("reason"), clean_path)
+    return spark.read.parquet(quarantine_path), spark.read.parquet(clean_path)
+
+
+def work_path_for(spark: SparkSession, name: str) -> str:
+    from lemmata.session import work_path
+
+    return work_path(spark, name)

@@ -346,3 +346,77 @@ def lemma_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = read_table(tune_session(spark), data_dir, "term_counts")
     items = lemmatized_items(counts, _lexicon(spark, data_dir), "term", ["batch_id", "lang"], "lang", {})
     return analysis.lemma_totals(items)
+
+
+# --- lexicon checks ---------------------------------------------------------
+
+
+def _imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(tune_session(spark), data_dir, "lexicon_imports")
+
+
+def _refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lemmata.sources.lexicon import refreshed_lexicon
+
+    return refreshed_lexicon(_imports(spark, data_dir))
+
+
+def lexicon_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forms that the delivered files map to several lemmas."""
+    from lemmata.operators.lexicon_checks import lexicon_conflicts as conflicts
+
+    return conflicts(_imports(spark, data_dir))
+
+
+def lexicon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lexicon lines that installation drops or that look wrong, with a reason."""
+    from lemmata.operators.lexicon_checks import lexicon_audit as audit
+
+    return audit(_imports(spark, data_dir))
+
+
+def lexicon_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains and cycles of forms whose lemma is itself a form, in the refreshed lexicon."""
+    from lemmata.operators.lexicon_checks import lexicon_chains as chains
+
+    return chains(_refreshed(spark, data_dir))
+
+
+def lexicon_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, lemma count, identity entries, richest lemma and dropped ambiguities per lexicon."""
+    from lemmata.operators.lexicon_checks import lexicon_stats as stats
+
+    imports = _imports(spark, data_dir)
+    return stats(imports, installed_lexicon(imports))
+
+
+def lexicon_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form-by-form difference between the installed and the refreshed lexicon."""
+    from lemmata.operators.lexicon_checks import lexicon_revision_diff as diff
+
+    imports = _imports(spark, data_dir)
+    return diff(installed_lexicon(imports), _refreshed(spark, data_dir))
+
+
+def relemmatize_after_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines whose lemmatized text or error changes under the refreshed lexicon."""
+    imports = _imports(spark, data_dir)
+    current = current_records(_records(spark, data_dir))
+    keys = ["batch_id", "line_key"]
+    old = lemmatize_rows(current, Lexicon(installed_lexicon(imports)), keys=keys)
+    new = lemmatize_rows(current, Lexicon(_refreshed(spark, data_dir)), keys=keys)
+    both = old.select(*keys, F.col("lemmatized").alias("old_lemmatized"), F.col("error").alias("old_error")).join(
+        new.select(*keys, F.col("lemmatized").alias("new_lemmatized"), F.col("error").alias("new_error")), keys
+    )
+    same = F.col("old_lemmatized").eqNullSafe(F.col("new_lemmatized")) & F.col("old_error").eqNullSafe(F.col("new_error"))
+    return both.where(~same).select(*keys, "old_lemmatized", "new_lemmatized", "old_error", "new_error")
+
+
+def text_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted lines set aside with one reason each, written by the quarantine job."""
+    root = work_path(spark, "lexicon")
+    jobs.install_lexicon(spark, table_path(data_dir, "lexicon_imports"), root)
+    flagged, _ = jobs.quarantine_text_records_job(
+        spark, table_path(data_dir, "text_records"), root, work_path(spark, "quarantine"), work_path(spark, "clean")
+    )
+    return flagged.select("batch_id", "line_key", "submitted_at", "reason")

@@ -385,3 +385,126 @@ LEMMA_TOTALS_SQL = with_ctes(
 SELECT lang, lemma, CAST(sum(freq) AS BIGINT) AS total, count(DISTINCT batch_id) AS batches, count(DISTINCT term) AS terms
 FROM term_lemmas GROUP BY lang, lemma""",
 )
+
+_USABLE = "form IS NOT NULL AND form <> '' AND lemma IS NOT NULL AND lemma <> ''"
+
+LEXICON_CONFLICTS_SQL = f"""
+SELECT model, lang, form, list_sort(list(DISTINCT lemma)) AS lemmas, list_sort(list(DISTINCT file_name)) AS files,
+       CAST(count(DISTINCT lemma) AS INTEGER) AS n_lemmas
+FROM lexicon_imports WHERE {_USABLE}
+GROUP BY model, lang, form HAVING count(DISTINCT lemma) >= 2"""
+
+LEXICON_AUDIT_SQL = """
+SELECT import_id, file_name, reason FROM (
+  SELECT import_id, file_name, CASE
+    WHEN form IS NULL THEN 'null_form'
+    WHEN form = '' THEN 'empty_form'
+    WHEN lemma IS NULL THEN 'null_lemma'
+    WHEN lemma = '' THEN 'empty_lemma'
+    WHEN regexp_matches(form, '^[ \\t\\n\\x0B\\f\\r]|[ \\t\\n\\x0B\\f\\r]$') THEN 'padded_form'
+    WHEN form <> nfc_normalize(form) OR lemma <> nfc_normalize(lemma) THEN 'not_nfc'
+    WHEN (lang = 'en' AND model <> 'lemma_antbnc') OR (lang <> 'en' AND model <> 'lemma') THEN 'model_mismatch'
+    WHEN import_id > min(import_id) OVER (PARTITION BY model, lang, form, lemma, file_name) THEN 'repeated'
+  END AS reason
+  FROM lexicon_imports) WHERE reason IS NOT NULL"""
+
+LEXICON_CHAINS_SQL = "WITH RECURSIVE " + REFRESHED_CTE.strip() + """,
+walk(model, lang, form, cur, seen, depth, state) AS (
+  SELECT model, lang, form, form, []::VARCHAR[], 0, 'go' FROM refreshed
+  UNION ALL
+  SELECT w.model, w.lang, w.form,
+         CASE WHEN l.lemma IS NULL OR l.lemma = w.cur THEN w.cur ELSE l.lemma END,
+         list_append(w.seen, w.cur),
+         CASE WHEN l.lemma IS NULL OR l.lemma = w.cur THEN w.depth ELSE w.depth + 1 END,
+         CASE WHEN l.lemma IS NULL OR l.lemma = w.cur THEN 'stop'
+              WHEN list_contains(w.seen, l.lemma) THEN 'cycle' ELSE 'go' END
+  FROM walk w LEFT JOIN refreshed l ON l.model = w.model AND l.lang = w.lang AND l.form = w.cur
+  WHERE w.state = 'go'
+)
+SELECT model, lang, form, CASE WHEN state = 'stop' THEN cur END AS root,
+       CAST(CASE WHEN state = 'stop' THEN depth END AS INTEGER) AS depth, state = 'cycle' AS cyclic
+FROM walk WHERE state = 'cycle' OR (state = 'stop' AND depth >= 2)"""
+
+LEXICON_STATS_SQL = with_ctes(
+    INSTALLED_CTE,
+    f"""
+chosen AS (SELECT i.* FROM lexicon_imports i JOIN installing f USING (model, lang, file_name) WHERE {_USABLE}),
+amb AS (SELECT model, lang, count(*) AS n FROM (
+          SELECT model, lang, form FROM chosen GROUP BY ALL HAVING count(DISTINCT lemma) > 1) GROUP BY ALL),
+per_lemma AS (SELECT model, lang, lemma, count(*) AS n FROM installed GROUP BY ALL)""",
+    body="""
+SELECT s.model, s.lang, s.forms, s.lemmas, s.identity, s.max_forms, coalesce(a.n, 0) AS ambiguous_dropped
+FROM (SELECT i.model, i.lang, count(*) AS forms, count(DISTINCT i.lemma) AS lemmas,
+             count(*) FILTER (WHERE i.form = i.lemma) AS identity,
+             (SELECT max(n) FROM per_lemma p WHERE p.model = i.model AND p.lang = i.lang) AS max_forms
+      FROM installed i GROUP BY i.model, i.lang) s
+LEFT JOIN amb a USING (model, lang)""",
+)
+
+LEXICON_REVISION_DIFF_SQL = with_ctes(
+    INSTALLED_CTE,
+    REFRESHED_CTE,
+    body="""
+SELECT * FROM (
+  SELECT coalesce(o.model, n.model) AS model, coalesce(o.lang, n.lang) AS lang, coalesce(o.form, n.form) AS form,
+         CASE WHEN o.form IS NULL THEN 'added' WHEN n.form IS NULL THEN 'removed'
+              WHEN o.lemma <> n.lemma THEN 'changed' END AS change,
+         o.lemma AS old_lemma, n.lemma AS new_lemma
+  FROM installed o FULL OUTER JOIN refreshed n USING (model, lang, form)) WHERE change IS NOT NULL""",
+)
+
+
+def _renamed(sql: str, prefix: str) -> str:
+    """The same CTE text with every CTE name prefixed, to build a second chain."""
+    import re
+
+    names = ["installed_pairs", "installed", "installing", "current_raw", "current_lines", "current_arrays",
+             "current_tokens", "joined_lemmas", "lemmatized"]
+    alt = "|".join(names)
+    sql = re.sub(r"\b(" + alt + r") AS \(", lambda m: prefix + m.group(1) + " AS (", sql)
+    return re.sub(r"\b(FROM|JOIN) (" + alt + r")\b", lambda m: m.group(1) + " " + prefix + m.group(2), sql)
+
+
+_NEW_LEXICON = """
+new_installed AS (SELECT model, lang, form, lemma FROM refreshed),
+new_installed_pairs AS (SELECT DISTINCT model, lang FROM new_installed)"""
+
+RELEMMATIZE_AFTER_REVISION_SQL = with_ctes(
+    INSTALLED_CTE,
+    CURRENT_CTE,
+    CURRENT_TOKENS_CTE,
+    LEMMATIZED_CTE,
+    REFRESHED_CTE,
+    _NEW_LEXICON,
+    _renamed(CURRENT_CTE, "new_"),
+    _renamed(CURRENT_TOKENS_CTE, "new_"),
+    _renamed(LEMMATIZED_CTE, "new_"),
+    body="""
+SELECT o.batch_id, o.line_key, o.lemmatized AS old_lemmatized, n.lemmatized AS new_lemmatized,
+       o.error AS old_error, n.error AS new_error
+FROM lemmatized o JOIN new_lemmatized n USING (batch_id, line_key)
+WHERE o.lemmatized IS DISTINCT FROM n.lemmatized OR o.error IS DISTINCT FROM n.error""",
+)
+
+TEXT_RECORDS_QUARANTINE_SQL = with_ctes(
+    INSTALLED_CTE,
+    CURRENT_CTE,
+    f"""
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, line_key, lang, text, source, submitted_at) AS rn
+  FROM text_records),
+judged AS (
+  SELECT n.batch_id, n.line_key, n.submitted_at, CASE
+    WHEN n.rn > 1 THEN 'redelivered'
+    WHEN NOT (n.lang IS NOT DISTINCT FROM c.lang AND n.text IS NOT DISTINCT FROM c.text
+              AND n.source IS NOT DISTINCT FROM c.source AND n.submitted_at IS NOT DISTINCT FROM c.submitted_at)
+      THEN 'superseded'
+    WHEN n.lang IS NULL THEN 'null_lang'
+    WHEN NOT EXISTS (SELECT 1 FROM installed_pairs p
+                     WHERE p.model = {_model('n.lang')} AND p.lang = {_model_lang('n.lang')}) THEN 'unknown_lang'
+    WHEN n.text IS NULL THEN 'null_text'
+    WHEN len(regexp_extract_all(n.text, {TOKEN_PATTERN_SQL}, 0)) = 0 THEN 'blank_text'
+  END AS reason
+  FROM numbered n JOIN current_raw c USING (batch_id, line_key))""",
+    body="SELECT batch_id, line_key, submitted_at, reason FROM judged WHERE reason IS NOT NULL",
+)
