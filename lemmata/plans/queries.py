@@ -420,3 +420,43 @@ def text_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "text_records"), root, work_path(spark, "quarantine"), work_path(spark, "clean")
     )
     return flagged.select("batch_id", "line_key", "submitted_at", "reason")
+
+
+# --- approximate statistics and sampling ------------------------------------
+
+
+def _current_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmatized current lines joined with their raw text, on the shared key partitioning."""
+    current = current_records(_records(spark, data_dir))
+    lem = lemmatize_rows(current, _lexicon(spark, data_dir), keys=["batch_id", "line_key"])
+    return lem.join(current.select("batch_id", "line_key", "text"), ["batch_id", "line_key"])
+
+
+def approx_distinct_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct lemmas per language over current lines."""
+    from lemmata.operators import approx
+
+    return approx.approx_distinct_lemmas(current_token_rows(spark, data_dir))
+
+
+def approx_heavy_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmas making up about one percent or more of their language's tokens."""
+    from lemmata.operators import approx
+
+    return approx.approx_heavy_lemmas(current_token_rows(spark, data_dir))
+
+
+def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of tokens per current line, per language."""
+    from lemmata.operators import approx
+
+    lines = _current_with_text(spark, data_dir).where(F.col("error").isNull())
+    return approx.approx_line_length_quantiles(lines)
+
+
+def sample_lines_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable uniform sample of 100 current lemmatized lines per language."""
+    from lemmata.operators import approx
+
+    lines = _current_with_text(spark, data_dir).where(F.col("error").isNull())
+    return approx.sample_lines(lines, 100)
