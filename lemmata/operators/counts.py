@@ -110,3 +110,75 @@ def consolidate_ngram_counts(
         freq.alias("freq"),
         "total",
     )
+
+
+def count_tokens(texts: DataFrame, *, text: str = "text", by: Sequence[str] = ("lang",)) -> DataFrame:
+    """Term frequency table of the tokens of ``texts``: (by, term, freq), one row per exact token."""
+    from lemmata.functions.text import tokenize
+
+    tokens = texts.select(*by, F.explode(tokenize(text)).alias("term"))
+    return tokens.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def count_token_pairs(texts: DataFrame, *, text: str = "text", by: Sequence[str] = ("lang",)) -> DataFrame:
+    """Counts of adjacent token pairs: (by, first, second, freq), formed inside each row."""
+    from lemmata.functions.text import tokenize
+
+    toks = tokenize(text)
+    n = F.size(toks)
+    pairs = F.arrays_zip(F.slice(toks, 1, n - 1).alias("first"), F.slice(toks, 2, n - 1).alias("second"))
+    rows = texts.where(n >= 2).select(*by, F.explode(pairs).alias("p"))
+    return rows.groupBy(*by, F.col("p.first").alias("first"), F.col("p.second").alias("second")).agg(
+        F.count(F.lit(1)).alias("freq")
+    )
+
+
+def _lookup_column(df: DataFrame, lexicon: Lexicon, token: str, lang: str, out: str) -> DataFrame:
+    from lemmata.functions.text import resolve_model, resolve_model_lang
+    from lemmata.operators.lemmatize import lookup
+
+    staged = df.withColumn("_model", resolve_model(lang)).withColumn("_model_lang", resolve_model_lang(lang))
+    looked = lookup(staged.withColumnRenamed(token, "_tok"), lexicon, token="_tok")
+    return looked.withColumnRenamed("_tok", token).withColumnRenamed("lemma", out).drop("known", "_model", "_model_lang")
+
+
+def consolidate_token_counts(counts: DataFrame, lexicon: Lexicon, *, by: Sequence[str] = ("lang",),
+                             lang: str = "lang") -> DataFrame:
+    """Consolidate single-token counts by lemma with the first-term rule.
+
+    Each term is one token, looked up by exact form (no re-tokenizing). Output:
+    by, lemma, term, first_freq, variants, total.
+    """
+    looked = _lookup_column(counts, lexicon, "term", lang, "lemma")
+    out = looked.groupBy(*by, "lemma").agg(
+        F.min(F.struct(utf16_key("term").alias("k"), F.col("term"), F.col("freq"))).alias("r"),
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("freq").alias("total"),
+    )
+    return out.select(*by, "lemma", F.col("r.term").alias("term"), F.col("r.freq").alias("first_freq"),
+                      "variants", "total")
+
+
+def consolidate_pair_counts(pairs: DataFrame, lexicon: Lexicon, *, by: Sequence[str] = ("lang",),
+                            lang: str = "lang") -> DataFrame:
+    """Consolidate adjacent-pair counts by lemmatized pair with the service's n-gram rule.
+
+    The pair's n-gram is its two tokens joined by one space, its lemma the two
+    lemmas joined likewise. Output: by, lemma, ngram, first_freq, variants,
+    freq (first_freq x variants) and total.
+    """
+    looked = _lookup_column(pairs, lexicon, "first", lang, "_l1")
+    looked = _lookup_column(looked, lexicon, "second", lang, "_l2")
+    grams = looked.select(
+        *by,
+        F.concat_ws(" ", "first", "second").alias("ngram"),
+        F.concat_ws(" ", "_l1", "_l2").alias("lemma"),
+        "freq",
+    )
+    out = grams.groupBy(*by, "lemma").agg(
+        F.min(F.struct(utf16_key("ngram").alias("k"), F.col("ngram"), F.col("freq"))).alias("r"),
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("freq").alias("total"),
+    )
+    return out.select(*by, "lemma", F.col("r.ngram").alias("ngram"), F.col("r.freq").alias("first_freq"),
+                      "variants", (F.col("r.freq") * F.col("variants")).alias("freq"), "total")

@@ -121,6 +121,7 @@ def lemmatize_rows(
     text: str = "text",
     lang: str = "lang",
     carry: Sequence[str] = (),
+    plain: bool = False,
 ) -> DataFrame:
     """Lemmatize each row of ``df`` (unique on ``keys``); one output row per input row.
 
@@ -133,6 +134,10 @@ def lemmatize_rows(
     * otherwise the lemmas joined by single spaces, stripped of U+0000-U+0020
       at both ends; a text without tokens gives ''.
 
+    With ``plain``, every text is tokenized and looked up whatever its
+    language (a missing lexicon just matches nothing), null text counts as
+    empty, and no error is reported.
+
     Rows are exploded into token rows and regrouped on ``keys``; the text
     itself is not copied onto token rows, only onto the single row of a text
     that passes through unchanged.
@@ -141,7 +146,11 @@ def lemmatize_rows(
     lang_cols = [] if lang in keys else [lang]
     ann = annotate_language(df, lexicon, lang)
     lang_c, text_c = F.col(lang), F.col(text)
-    tokenized = lang_c.isNotNull() & F.col("_has_lex") & text_c.isNotNull()
+    if plain:
+        text_c = F.coalesce(text_c, F.lit(""))
+        tokenized = F.lit(True)
+    else:
+        tokenized = lang_c.isNotNull() & F.col("_has_lex") & text_c.isNotNull()
     exploded = ann.select(
         *keys,
         *carried,
@@ -149,8 +158,8 @@ def lemmatize_rows(
         "_model",
         "_model_lang",
         F.coalesce(tokenized, F.lit(False)).alias("_tok"),
-        F.when(lang_c.isNull(), text_c).alias("_pass"),
-        (lang_c.isNotNull() & ~F.col("_has_lex")).alias("_unknown"),
+        F.when(lang_c.isNull() & F.lit(not plain), text_c).alias("_pass"),
+        (lang_c.isNotNull() & ~F.col("_has_lex") & F.lit(not plain)).alias("_unknown"),
         F.posexplode_outer(F.when(tokenized, tokenize(text_c))).alias("pos", "token"),
     )
     looked = lookup(exploded, lexicon)
