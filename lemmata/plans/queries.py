@@ -460,3 +460,132 @@ def sample_lines_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = _current_with_text(spark, data_dir).where(F.col("error").isNull())
     return approx.sample_lines(lines, 100)
+
+
+# --- ML pipeline ------------------------------------------------------------
+
+
+def lemma_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the lemmatization chain, save it, load it back and transform with the loaded copy."""
+    from pyspark.ml import PipelineModel
+
+    from lemmata.plans.pipeline import lemma_pipeline
+
+    root = work_path(spark, "lexicon")
+    jobs.install_lexicon(spark, table_path(data_dir, "lexicon_imports"), root)
+    records = _records(spark, data_dir)
+    model = lemma_pipeline(root).fit(records)
+    path = work_path(spark, "lemma-model")
+    model.write().save(path)
+    loaded = PipelineModel.load(path)
+    return loaded.transform(records).select(*ROW_COLUMNS, "lemmas")
+
+
+def upsert_lemmatized_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the submitted lines week by week to a keyed table, then re-apply the first week.
+
+    Each slice is merged into the table, replacing a key's row only with a
+    newer submission; re-applying an old slice at the end changes nothing.
+    """
+    from lemmata.operators.upsert import read_lemmatized, upsert_lemmatized
+
+    records = _records(spark, data_dir)
+    lexicon = _lexicon(spark, data_dir)
+    span = 7 * 86_400_000_000
+    week = F.floor(F.unix_micros("submitted_at") / F.lit(span))
+    weeks = [r[0] for r in records.select(week.alias("w")).distinct().orderBy("w").collect()]
+    target = work_path(spark, "lemmatized-records")
+    for w in weeks + weeks[:1]:
+        in_week = (F.col("submitted_at") >= F.timestamp_micros(F.lit(w * span))) & (
+            F.col("submitted_at") < F.timestamp_micros(F.lit((w + 1) * span))
+        )
+        upsert_lemmatized(spark, target, records.where(in_week), lexicon)
+    return read_lemmatized(spark, target)
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def _installed(spark: SparkSession, data_dir: str) -> Lexicon:
+    root = work_path(spark, "lexicon")
+    jobs.install_lexicon(spark, table_path(data_dir, "lexicon_imports"), root)
+    return Lexicon.load(spark, root)
+
+
+def _stream_records(spark: SparkSession, data_dir: str) -> str:
+    from lemmata.streaming.streams import lemmatize_records_stream
+
+    target = work_path(spark, "stream-lemmatized")
+    lemmatize_records_stream(
+        spark, table_path(data_dir, "text_records"), _installed(spark, data_dir), target,
+        work_path(spark, "stream-lemmatized-checkpoint"),
+    )
+    return target
+
+
+def stream_lemmatize_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted lines lemmatized as a stream into a keyed table kept current."""
+    from lemmata.streaming.streams import read_lemmatized
+
+    return read_lemmatized(spark, _stream_records(spark, data_dir))
+
+
+def stream_lemma_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemma counts per language over the streamed keyed lines, latest versions only."""
+    from lemmata.operators import analysis
+    from lemmata.streaming.streams import current_lines_table
+
+    lines = current_lines_table(spark, _stream_records(spark, data_dir))
+    tokens = token_rows(lines, _lexicon(spark, data_dir), keys=["batch_id", "line_key"])
+    return analysis.lemma_frequencies(tokens)
+
+
+def stream_consolidate_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term tables consolidated by lemma as their rows stream in."""
+    from lemmata.streaming.streams import consolidate_term_counts_stream
+
+    result = work_path(spark, "stream-consolidated")
+    consolidate_term_counts_stream(
+        spark, table_path(data_dir, "term_counts"), _installed(spark, data_dir), work_path(spark, "stream-sums"),
+        result, work_path(spark, "stream-consolidated-checkpoint"),
+    )
+    return spark.read.parquet(result).select("batch_id", "lang", "lemma", "term", "freq", "variants", "total")
+
+
+def _stream_requests(spark: SparkSession, data_dir: str) -> str:
+    from lemmata.streaming.streams import serve_requests_stream
+
+    target = work_path(spark, "stream-requests")
+    serve_requests_stream(
+        spark, table_path(data_dir, "lemma_requests"), _installed(spark, data_dir), target,
+        work_path(spark, "stream-requests-checkpoint"),
+    )
+    return target
+
+
+def stream_lines_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies to 'lines' requests served from the request log read as a stream."""
+    from lemmata.streaming.streams import replies
+
+    return replies(spark, _stream_requests(spark, data_dir), "lines")
+
+
+def stream_multiset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies to 'multiset' requests served from the request log read as a stream."""
+    from lemmata.streaming.streams import replies
+
+    return replies(spark, _stream_requests(spark, data_dir), "multiset")
+
+
+def stream_request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected requests routed to a quarantine table from the streamed log."""
+    from lemmata.streaming.streams import quarantined
+
+    return quarantined(spark, _stream_requests(spark, data_dir))
+
+
+def stream_request_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests per hour of first receipt and route, from the streamed log."""
+    from lemmata.streaming.streams import hourly_volume
+
+    return hourly_volume(spark, _stream_requests(spark, data_dir))
