@@ -589,3 +589,25 @@ def stream_request_volume_hourly(spark: SparkSession, data_dir: str) -> DataFram
     from lemmata.streaming.streams import hourly_volume
 
     return hourly_volume(spark, _stream_requests(spark, data_dir))
+
+
+# --- learned fallback -----------------------------------------------------------
+
+
+def learn_lemma_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suffix rules learned from the installed lexicon, with held-out accuracy per language."""
+    from lemmata.operators.rules import held_out_accuracy
+
+    return held_out_accuracy(installed_lexicon(_imports(spark, data_dir)))
+
+
+def lemmatize_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines lemmatized with the lexicon, unknown word tokens guessed by learned rules."""
+    from lemmata.operators.rules import fallback_lexicon
+
+    installed = installed_lexicon(_imports(spark, data_dir))
+    tokens = current_token_rows(spark, data_dir, Lexicon(installed)).select(
+        resolve_model("lang").alias("model"), F.col("model_lang").alias("lang"), "token", "known"
+    )
+    extended = Lexicon(fallback_lexicon(installed, tokens))
+    return lemmatize_records(_records(spark, data_dir), extended)
