@@ -508,3 +508,9 @@ judged AS (
   FROM numbered n JOIN current_raw c USING (batch_id, line_key))""",
     body="SELECT batch_id, line_key, submitted_at, reason FROM judged WHERE reason IS NOT NULL",
 )
+
+REQUEST_REDELIVERIES_SQL = """
+SELECT request_id, arg_min(route, received_at) AS route, count(*) AS copies,
+       count(DISTINCT received_at) AS distinct_times, min(received_at) AS first_at, max(received_at) AS last_at,
+       (count(body) = 0) OR (count(body) = count(*) AND min(body) = max(body)) AS same_body
+FROM lemma_requests GROUP BY request_id HAVING count(*) >= 2"""
