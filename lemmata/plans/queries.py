@@ -36,7 +36,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The installed lexicon, derived in-plan from the delivered import lines."""
-    return Lexicon(installed_lexicon(read_table(spark, data_dir, "lexicon_imports")))
+    return Lexicon(installed_lexicon(read_table(spark, data_dir, "lexicon_imports")), materialize=True)
 
 
 def _current_lemmatized(spark: SparkSession, data_dir: str, lexicon: Lexicon | None = None) -> DataFrame:

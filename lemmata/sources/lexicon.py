@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lemmata.session import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from lemmata.session import DEFAULT_BROADCAST_ROWS, checkpoint_root, fits_broadcast
 from lemmata.sources.tables import LEXICON_IMPORTS_SCHEMA, LEXICON_SCHEMA, read_parquet
 
 LEXICON_COLUMNS = ["model", "lang", "form", "lemma"]
@@ -87,10 +87,18 @@ class Lexicon:
     ``table`` has columns model, lang, form, lemma and is unique on the first
     three. The join side is broadcast only after its row count is checked
     against ``max_broadcast_rows``; a larger lexicon is joined by shuffle.
+    With ``materialize`` the table is checkpointed first, so a lexicon that
+    is derived in-plan is computed once rather than once per use.
     """
 
-    def __init__(self, table: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
-        self.table = table.select(*LEXICON_COLUMNS)
+    def __init__(self, table: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = False):
+        table = table.select(*LEXICON_COLUMNS)
+        if materialize:
+            # A lexicon derived by an expensive plan is written once to the
+            # shared checkpoint folder; its size checks and the join then read it.
+            checkpoint_root(table.sparkSession)
+            table = table.checkpoint(eager=True)
+        self.table = table
         self.max_broadcast_rows = max_broadcast_rows
         self._small: bool | None = None
         self._pairs_small: bool | None = None
