@@ -7,6 +7,7 @@ keeps column types stable from one delivery to the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT_RECORDS_SCHEMA = T.StructType(
@@ -105,3 +106,43 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the service's tables from a folder of ``<name>.parquet`` tables."""
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def read_texts(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    *,
+    keys: tuple[str, ...] = ("doc_id",),
+    text: str = "text",
+    lang: str | None = "lang",
+    language: str | None = None,
+    schema: T.StructType | str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Texts to lemmatize from files of any format Spark reads, as ``keys..., lang, text``.
+
+    Structured formats (Parquet, ORC, JSON, CSV, ...) give the named key,
+    language and text columns; only those are selected, so a columnar scan
+    reads nothing else. When the files carry no language column, pass
+    ``lang=None`` and a fixed ``language`` for every row.
+
+    Plain text files (``fmt="text"``) are read whole, one row per file, keyed
+    by the file's path in a ``path`` column, with the fixed ``language``.
+    Lines of a text file have no stable key of their own, so texts that must
+    be addressed line by line belong in a structured format with a key column.
+    Spark's file scans skip zero-byte files, so an empty file gives no row.
+    """
+    reader = spark.read.options(**(options or {}))
+    if fmt == "text":
+        df = reader.text(path, wholetext=True)
+        return df.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.lit(language).cast("string").alias("lang"),
+            F.col("value").alias("text"),
+        )
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.format(fmt).load(path)
+    lang_col = F.col(lang).cast("string") if lang is not None else F.lit(language).cast("string")
+    return df.select(*keys, lang_col.alias("lang"), F.col(text).cast("string").alias("text"))
