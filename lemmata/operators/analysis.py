@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lemmata.functions.text import has_letter
-from lemmata.session import sized_broadcast
 
 LINE = ["batch_id", "line_key"]
 TOP_K_BUCKETS = 64
@@ -50,7 +49,9 @@ def top_lemmas(frequencies: DataFrame, k: int = 20) -> DataFrame:
     words = frequencies.where(has_letter("lemma"))
     totals = words.groupBy("lang").agg(F.sum("occurrences").alias("_total"))
     top = top_k_per_group(words, ["lang"], [F.col("occurrences").desc(), F.col("lemma").asc()], k)
-    return top.join(sized_broadcast(totals), "lang").select(
+    # totals has one row per language; adaptive execution broadcasts it once
+    # its stage has run, so nothing is computed twice to learn its size.
+    return top.join(totals, "lang").select(
         "lang",
         F.col("rank").cast("int").alias("rank"),
         "lemma",
@@ -63,16 +64,18 @@ def lemma_tfidf(tokens: DataFrame) -> DataFrame:
     """tf x idf of each lemma in each line, within the line's model language.
 
     Line lengths come from a window over the line, which runs on the token
-    rows' existing partitioning. Document frequencies are joined back with
-    a size-checked broadcast, or by a shuffle join whose hot lemmas adaptive
-    execution splits.
+    rows' existing partitioning. Document frequencies and line totals are
+    partial aggregates; adaptive execution measures each when its stage has
+    run and broadcasts it under ``spark.sql.adaptive.autoBroadcastJoinThreshold``,
+    or keeps a shuffle join whose hot lemmas it splits. No extra pass over the
+    tokens is spent on learning their size.
     """
     counts = tokens.groupBy(*LINE, F.col("model_lang").alias("lang"), "lemma").agg(F.count(F.lit(1)).alias("count"))
     per_line = Window.partitionBy(*LINE)
     counts = counts.withColumn("_len", F.sum("count").over(per_line))
     df = counts.groupBy("lang", "lemma").agg(F.count(F.lit(1)).alias("_df"))
     n = counts.select("lang", *LINE).distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
-    joined = counts.join(sized_broadcast(df), ["lang", "lemma"]).join(sized_broadcast(n), "lang")
+    joined = counts.join(df, ["lang", "lemma"]).join(n, "lang")
     tf = F.col("count") / F.col("_len")
     idf = F.log(F.col("_n") / F.col("_df"))
     return joined.select(*LINE, "lemma", "lang", "count", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lemmata.functions.text import tokenize
 from lemmata.operators.analysis import top_k_per_group
-from lemmata.session import sized_broadcast
 
 # Relative standard deviation of the distinct-count sketch (1% gives a 5%
 # bound with a wide margin).
@@ -39,7 +38,8 @@ def approx_heavy_lemmas(tokens: DataFrame, share: float = HEAVY_SHARE) -> DataFr
     """Lemmas making up at least ``share`` of their language's tokens, with counts."""
     counts = tokens.groupBy(F.col("model_lang").alias("lang"), "lemma").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy("lang").agg(F.sum("_n").alias("_t"))
-    return counts.join(sized_broadcast(totals), "lang").where(F.col("_n") >= F.col("_t") * share).select(
+    # One row per language, broadcast by adaptive execution from its measured size.
+    return counts.join(totals, "lang").where(F.col("_n") >= F.col("_t") * share).select(
         "lang", "lemma", F.col("_n").cast("double").alias("occurrences_est")
     )
 
