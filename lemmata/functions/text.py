@@ -67,3 +67,8 @@ def utf16_key(text: Column | str) -> Column:
 def is_blank(text: Column | str) -> Column:
     """True if the text holds no token under the tokenization rule."""
     return F.size(tokenize(text)) == 0
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lemmata.functions.text import has_letter
+from lemmata.functions.text import has_letter, utc_day
 
 LINE = ["batch_id", "line_key"]
 TOP_K_BUCKETS = 64
@@ -128,6 +128,28 @@ def lexicon_coverage(tokens_outer: DataFrame) -> DataFrame:
     return out.withColumn("coverage", _coverage(F.col("known"), F.col("word_tokens")))
 
 
+def lexicon_coverage_daily(tokens_outer: DataFrame) -> DataFrame:
+    """Coverage of word tokens per UTC day of submission and model language.
+
+    A language whose daily coverage falls is receiving text that its lexicon
+    does not know. ``tokens_outer`` carries ``submitted_at``; a line without
+    tokens counts as a line with no word tokens. Lines are summed first on the
+    token rows' own partitioning, so the daily totals are a partial aggregate
+    however many lines one day holds.
+    """
+    word = has_letter("token")
+    per_line = tokens_outer.groupBy(*LINE, utc_day("submitted_at").alias("day"), F.col("model_lang").alias("lang")).agg(
+        F.count(F.when(word, 1)).alias("word_tokens"),
+        F.count(F.when(word & F.col("known"), 1)).alias("known"),
+    )
+    out = per_line.groupBy("day", "lang").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("word_tokens").alias("word_tokens"),
+        F.sum("known").alias("known"),
+    )
+    return out.withColumn("coverage", _coverage(F.col("known"), F.col("word_tokens")))
+
+
 def lexicon_coverage_by_batch(current: DataFrame, tokens_outer: DataFrame) -> DataFrame:
     """Coverage per submitted batch over its current lines, with failed lines and languages.
 

@@ -295,6 +295,17 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.lexicon_coverage(_current_tokens_outer(spark, data_dir))
 
 
+def lexicon_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon coverage of current lines per UTC day of submission and language."""
+    from lemmata.operators import analysis
+
+    current = current_records(_records(spark, data_dir))
+    tokens = token_rows(
+        current, _lexicon(spark, data_dir), keys=["batch_id", "line_key"], carry=["submitted_at"], outer=True
+    )
+    return analysis.lexicon_coverage_daily(tokens)
+
+
 def lexicon_coverage_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon coverage per submitted batch, with failed lines and languages seen."""
     from lemmata.operators import analysis

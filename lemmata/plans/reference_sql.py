@@ -341,6 +341,19 @@ SELECT batch_id, count(*) AS lines,
 FROM line_counts lc GROUP BY batch_id""",
 )
 
+# The UTC day is counted from epoch microseconds, as the Spark side does.
+LEXICON_COVERAGE_DAILY_SQL = with_ctes(
+    *_CORPUS,
+    _LINE_COUNTS,
+    body="""
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(c.submitted_at) / 86400000000) AS INTEGER) AS day,
+       lc.model_lang AS lang, count(*) AS lines, sum(lc.word_tokens)::BIGINT AS word_tokens,
+       sum(lc.known)::BIGINT AS known,
+       CASE WHEN sum(lc.word_tokens) > 0 THEN sum(lc.known) / sum(lc.word_tokens) END AS coverage
+FROM line_counts lc JOIN current_lines c USING (batch_id, line_key)
+WHERE lc.error_free GROUP BY ALL""",
+)
+
 LEMMA_FORM_USAGE_SQL = with_ctes(
     *_CORPUS,
     body="""

@@ -32,3 +32,19 @@ def test_query_matches_reference_sql(spark, sf_dir, odd_dir, name, query, sql, w
     actual = query(spark, data_dir)
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_daily_coverage_matches_reference_sql_and_adds_up(spark, sf_dir, odd_dir, which):
+    from pyspark.sql import functions as F
+
+    data_dir = sf_dir if which == "sf" else odd_dir
+    expected = duck(ref.LEXICON_COVERAGE_DAILY_SQL, data_dir)
+    expected["day"] = expected["day"].map(lambda d: None if d is None or d != d else str(d.date()))
+    actual = q.lexicon_coverage_daily(spark, data_dir)
+    assert actual.columns == ["day", "lang", "lines", "word_tokens", "known", "coverage"]
+    assert_same_rows(actual.withColumn("day", F.col("day").cast("string")), expected)
+    # The days of a language add up to its overall coverage counts.
+    overall = {r.lang: (r.lines, r.word_tokens, r.known) for r in q.lexicon_coverage(spark, data_dir).collect()}
+    summed = actual.groupBy("lang").agg(F.sum("lines"), F.sum("word_tokens"), F.sum("known")).collect()
+    assert {r[0]: (r[1], r[2], r[3]) for r in summed} == overall
