@@ -150,6 +150,12 @@ def consolidated_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_term_counts(read_table(tune_session(spark), data_dir, "term_counts"), _lexicon(spark, data_dir))
 
 
+def consolidate_term_counts_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term tables re-keyed by lemma with summed counts, so each table's total survives."""
+    terms = read_table(tune_session(spark), data_dir, "term_counts")
+    return consolidate_term_counts(terms, _lexicon(spark, data_dir), on_collision="sum")
+
+
 def consolidated_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_ngram_counts(read_table(tune_session(spark), data_dir, "ngram_counts"), _lexicon(spark, data_dir))
 

@@ -212,6 +212,14 @@ CONSOLIDATE_TERM_COUNTS_SQL = with_ctes(
     body="SELECT batch_id, lang, lemma, term, freq, variants, CAST(total AS BIGINT) AS total FROM consolidated",
 )
 
+CONSOLIDATE_TERM_COUNTS_SUM_SQL = with_ctes(
+    INSTALLED_CTE,
+    _TERMS_CTE,
+    body="""
+SELECT batch_id, lang, lemma, term, CAST(total AS BIGINT) AS freq, variants, CAST(total AS BIGINT) AS total
+FROM consolidated""",
+)
+
 _NGRAMS_CTE = f"""
 ngrams AS (
   SELECT batch_id, lang, ngram, sum(freq) AS freq, min(n) AS n FROM ngram_counts
