@@ -15,7 +15,8 @@ own time.
   request in the state store and upserts one reply per request.
 
 A micro-batch of a stateful query is checkpointed before use, so its state
-update runs exactly once however many steps read it.
+update runs exactly once however many steps read it. State is kept in the
+RocksDB state store (on executor disk) unless the session names a provider.
 """
 
 from __future__ import annotations
@@ -51,6 +52,31 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+# Keys are kept for as long as a stream runs (there is no watermark), so state
+# grows with the data: RocksDB keeps it on executor disk instead of the heap,
+# and its changelogs go to the stream's checkpoint. A provider the session
+# already names is left as it is; a restarted query keeps the provider
+# recorded in its checkpoint.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def large_state(spark: SparkSession) -> SparkSession:
+    """Use the disk-backed RocksDB state store unless the session has chosen one."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.sparkContext.getConf().contains(key) or spark.conf.get(key) != _HEAP_STATE_STORE
+    if not chosen:
+        for name, value in STATE_STORE_DEFAULTS.items():
+            spark.conf.set(name, value)
+    return spark
+
+
 def _run(writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -68,7 +94,7 @@ def lemmatize_records_stream(
     available_now: bool = True, max_files_per_trigger: int = 1,
 ):
     """Lemmatize submitted lines as they arrive and merge them into the keyed table ``target``."""
-    checkpoint_root(spark)
+    checkpoint_root(large_state(spark))
     stream = read_stream(spark, records_path, TEXT_RECORDS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, epoch: upsert_lemmatized(spark, target, df, lexicon))
     return _run(writer, checkpoint, available_now)
@@ -106,7 +132,7 @@ def consolidate_term_counts_stream(
     and the consolidated rows of every touched hash bucket of (batch_id,
     lang) are recomputed from the stored sums and overwritten.
     """
-    checkpoint_root(spark)
+    checkpoint_root(large_state(spark))
     stream = read_stream(spark, counts_path, TERM_COUNTS_SCHEMA, max_files_per_trigger)
     sums = (
         stream.where(F.col("term").isNotNull() & F.col("freq").isNotNull())
@@ -172,7 +198,7 @@ def serve_requests_stream(
     redelivery or retry in a later micro-batch changes nothing, while an
     earlier copy that arrives late replaces the reply built from a later one.
     """
-    checkpoint_root(spark)
+    checkpoint_root(large_state(spark))
     allow_repeated_keys(spark)
     stream = read_stream(spark, requests_path, LEMMA_REQUESTS_SCHEMA, max_files_per_trigger)
     first = stream.groupBy("request_id").agg(
