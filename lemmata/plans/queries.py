@@ -156,6 +156,12 @@ def consolidate_term_counts_sum(spark: SparkSession, data_dir: str) -> DataFrame
     return consolidate_term_counts(terms, _lexicon(spark, data_dir), on_collision="sum")
 
 
+def consolidate_ngram_counts_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """N-gram tables re-keyed by lemmatized form with summed counts, so each table's total survives."""
+    ngrams = read_table(tune_session(spark), data_dir, "ngram_counts")
+    return consolidate_ngram_counts(ngrams, _lexicon(spark, data_dir), policy="sum")
+
+
 def consolidated_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_ngram_counts(read_table(tune_session(spark), data_dir, "ngram_counts"), _lexicon(spark, data_dir))
 

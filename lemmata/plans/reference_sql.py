@@ -253,6 +253,16 @@ SELECT batch_id, lang, lemma, arg_min_null(ngram, {UTF16_KEY_SQL.format(x="ngram
 FROM ngram_lemmas GROUP BY batch_id, lang, lemma""",
 )
 
+CONSOLIDATE_NGRAM_COUNTS_SUM_SQL = with_ctes(
+    INSTALLED_CTE,
+    _NGRAMS_CTE,
+    body=f"""
+SELECT batch_id, lang, lemma, arg_min_null(ngram, {UTF16_KEY_SQL.format(x="ngram")}) AS ngram, arg_min_null(n, {UTF16_KEY_SQL.format(x="ngram")}) AS n,
+       arg_min_null(freq, {UTF16_KEY_SQL.format(x="ngram")}) AS first_freq, count(*) AS variants,
+       CAST(sum(freq) AS BIGINT) AS freq, CAST(sum(freq) AS BIGINT) AS total
+FROM ngram_lemmas GROUP BY batch_id, lang, lemma""",
+)
+
 _CORPUS = (INSTALLED_CTE, CURRENT_CTE, CURRENT_TOKENS_CTE)
 _LETTER = "regexp_matches({x}, '\\p{{L}}')"
 

@@ -21,6 +21,7 @@ CASES = [
     ("consolidate_term_counts", q.consolidate_term_counts_query, ref.CONSOLIDATE_TERM_COUNTS_SQL),
     ("consolidate_term_counts_sum", q.consolidate_term_counts_sum, ref.CONSOLIDATE_TERM_COUNTS_SUM_SQL),
     ("consolidate_ngram_counts", q.consolidate_ngram_counts_query, ref.CONSOLIDATE_NGRAM_COUNTS_SQL),
+    ("consolidate_ngram_counts_sum", q.consolidate_ngram_counts_sum, ref.CONSOLIDATE_NGRAM_COUNTS_SUM_SQL),
 ]
 
 
@@ -41,3 +42,12 @@ def test_summed_consolidation_keeps_each_table_total(spark, sf_dir, odd_dir, whi
     want = first.groupby(["batch_id", "lang"], dropna=False)["total"].sum()
     got = q.consolidate_term_counts_sum(spark, data_dir).groupBy("batch_id", "lang").sum("freq").collect()
     assert {(r[0], r[1]): r[2] for r in got} == {k: int(v) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_summed_ngram_consolidation_keeps_each_table_total(spark, sf_dir, odd_dir, which):
+    data_dir = sf_dir if which == "sf" else odd_dir
+    first = duck(ref.CONSOLIDATE_NGRAM_COUNTS_SQL, data_dir)
+    want = first.groupby(["batch_id", "lang"], dropna=False)["total"].sum()
+    got = q.consolidate_ngram_counts_sum(spark, data_dir).groupBy("batch_id", "lang").sum("freq").collect()
+    assert {(r[0], r[1]): r[2] for r in got} == {k: int(v) for k, v in want.items()}
