@@ -114,7 +114,7 @@ FORM = (
     Rule("stacked_marks", pattern_share(r"[!?]{2,}", 0.1)),
     Rule("repeated_neighbours", lambda text, words: repeated_neighbours(words) > 0.3 * F.size(words)),
     Rule("repeated_lines", lambda text, words: duplicate_lines(text) > 0.5 * F.size(F.split(text, "\n"))),
-    Rule("word_length", lambda text, words: ~(word_chars(words) / F.size(words)).between(2, 20)),
+    Rule("word_length", lambda text, words: ~word_chars(words).between(2 * F.size(words), 20 * F.size(words))),
 )
 #: The name of the column that holds a text's words while rules are applied.
 WORDS = "__words_of_text"
