@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -120,6 +120,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     return signed.join(roots, "node", "left").select("row.*", "n_shingles", group)
 
 
+def drop_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group that ``similar_documents`` finds, the one with the least ``doc_id``.
+
+    Rows without words are in no group and all stay. Of a row that is repeated with equal id and text,
+    one stays. Documents without an id stay only where their group has no other.
+    """
+    key = F.xxhash64("doc_id", "text").alias("__doc")
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    found = similar_documents(docs.select("doc_id", "text", key), size, percent).where("group is not null")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__doc")).alias("best")
+    kept = found.groupBy("group").agg(best).select("best.__doc")
+    one = Window.partitionBy("__doc").orderBy("__doc")
+    chosen = docs.where(has_words).withColumn("__doc", key).join(kept, "__doc").withColumn("__n", F.row_number().over(one))
+    return chosen.where("__n = 1").select(docs.columns).union(docs.where(~has_words))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the least id of the documents that near-copy links connect it with."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
