@@ -71,17 +71,32 @@ def _flags(column: pa.ChunkedArray) -> np.ndarray:
     return np.array(column.to_pylist(), dtype=bool)
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences with equal bytes side by side, which Spark's shuffle compresses well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
+
+
+def _cuts(known: np.ndarray, slices: int) -> list[int]:
+    """Where each slice of the key space starts in sorted keys."""
+    edges = np.array([round(k * 2**64 / slices) for k in range(1, slices)], np.uint64)
+    return [0, *np.searchsorted(known, edges).tolist(), len(known)]
+
+
 def _count_block(slices: int, order: int):
     """A block's distinct n-grams with their counts in its training texts, cut into slices by key."""
 
     def count(table: pa.Table) -> pa.Table:
         _, known, _, counts = _counted(_one(table["text"]), _flags(table["train"]), order)
-        edges = [round(k * 2**64 / slices) for k in range(1, slices)]
-        cuts = np.concatenate([[0], np.searchsorted(known, np.array(edges, np.uint64)), [len(known)]])
+        cuts = _cuts(known, slices)
         block = table["block"][0].as_py()
         rows = [
-            {"slice": k, "block": block, "keys": known[a:b].tobytes(), "counts": counts[a:b].astype("<u4").tobytes()}
-            for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+            {"slice": k, "block": block, "keys": _packed(known[a:b]), "counts": counts[a:b].astype("<u4").tobytes()}
+            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             if a < b
         ]
         kind = [("slice", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]
@@ -91,9 +106,8 @@ def _count_block(slices: int, order: int):
 
 
 def _add_up_slice(table: pa.Table) -> pa.Table:
-    """For each block the n-grams that other training texts have too, with their counts over all blocks."""
-    parts = [np.frombuffer(x, "<u8") for x in table["keys"].to_pylist()]
-    owner = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+    """For each block its n-grams' counts over all blocks, in their order; 0 where the block's own count is all."""
+    parts = [_unpacked(x) for x in table["keys"].to_pylist()]
     keys = np.concatenate(parts)
     own = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").astype(np.int64)
     order = np.argsort(keys, kind="stable")
@@ -101,29 +115,29 @@ def _add_up_slice(table: pa.Table) -> pa.Table:
     new[1:] = keys[order][1:] != keys[order][:-1]
     totals = np.empty(len(keys), np.int64)
     totals[order] = np.add.reduceat(own[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    more = totals != own
-    cuts = np.searchsorted(owner[more], np.arange(len(parts) + 1)).tolist()
-    keys, totals = keys[more], totals[more]
+    totals[totals == own] = 0
+    cuts = np.cumsum([0] + [len(x) for x in parts]).tolist()
     rows = [
-        {"block": block, "keys": keys[a:b].tobytes(), "totals": totals[a:b].astype("<i8").tobytes()}
-        for block, a, b in zip(table["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True)
-        if a < b
+        {"slice": k, "block": block, "totals": totals[a:b].astype("<i8").tobytes()}
+        for k, block, a, b in zip(table["slice"].to_pylist(), table["block"].to_pylist(), cuts[:-1], cuts[1:], strict=True)
     ]
-    return pa.Table.from_pylist(rows, pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("totals", pa.binary())]))
+    return pa.Table.from_pylist(rows, pa.schema([("slice", pa.int32()), ("block", pa.int32()), ("totals", pa.binary())]))
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts[:-1])
 
 
-def _score_block(n_tokens: int, n_distinct: int, order: int, failure: float):
+def _score_block(n_tokens: int, n_distinct: int, slices: int, order: int, failure: float):
     def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
         kept = docs.drop_columns(["text", "train", "block"])
         if not docs.num_rows:
             return pa.table({**{c: kept[c] for c in kept.column_names}, **{n: pa.array([], t) for n, t in SCORES}})
         starts, known, at, counts = _counted(_one(docs["text"]), _flags(docs["train"]), order)
-        for keys, all_counts in zip(totals["keys"].to_pylist(), totals["totals"].to_pylist(), strict=True):
-            counts[np.searchsorted(known, np.frombuffer(keys, "<u8"))] = np.frombuffer(all_counts, "<i8")
+        cuts = _cuts(known, slices)
+        for k, total in zip(totals["slice"].to_pylist(), totals["totals"].to_pylist(), strict=True):
+            total = np.frombuffer(total, "<i8")
+            counts[cuts[k] : cuts[k + 1]] = np.where(total > 0, total, counts[cuts[k] : cuts[k + 1]])
         end = counts[np.searchsorted(known, END)]  # as many as training texts, each of which starts once
         seen = counts[at[0]]
         base = (seen + 1) / (n_tokens + n_distinct + 1)
@@ -172,10 +186,10 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, failure: float =
         F.pmod(F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns]), F.lit(blocks)).cast("int").alias("block"),
     )
     counted = dealt.groupBy("block").applyInArrow(_count_block(slices, order), SLICED)
-    totals = counted.groupBy("slice").applyInArrow(_add_up_slice, "block int, keys binary, totals binary")
+    totals = counted.groupBy("slice").applyInArrow(_add_up_slice, "slice int, block int, totals binary")
     schema = T.StructType([dealt.schema["row"]]).add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
     scored = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _score_block(n_tokens, n_distinct, order, failure), schema
+        _score_block(n_tokens, n_distinct, slices, order, failure), schema
     )
     return scored.select("row.*", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
