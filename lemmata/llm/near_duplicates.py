@@ -19,6 +19,10 @@ from lemmata.llm.tables import materialize, read_documents
 SIGNED = "struct<n_shingles:bigint,sketch:binary,keys:array<bigint>>"
 
 
+# Documents in a bucket beyond which its key is replaced by more telling ones.
+COSTLY_BUCKET = 64
+
+
 def _sign(size: int, percent: int):
     @arrow_udf(SIGNED)
     def sign(texts: pa.Array) -> pa.Array:
@@ -36,6 +40,23 @@ def _sign(size: int, percent: int):
     return sign
 
 
+def _refine(size: int, percent: int):
+    """A column function: the keys that take the place of a text's costly ones."""
+
+    @arrow_udf("array<bigint>")
+    def refine(texts: pa.Array, costly: pa.Array) -> pa.Array:
+        known = np.unique(costly.flatten().to_numpy().view(np.uint64))
+        out = []
+        for _, sets in all_sets(texts, size):
+            of, keys = signatures(sets, percent, known)
+            order = np.argsort(of, kind="stable")
+            ends = np.searchsorted(of[order], np.arange(len(sets.sizes) + 1))
+            out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64))))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+
+    return refine
+
+
 def _may_link(percent: int):
     """A column function: whether two sketches allow the sets to be similar."""
 
@@ -97,10 +118,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         a, b = marks.toDF("a", "sketch_a"), marks.toDF("b", "sketch_b")
         return pairs.join(a, "a").join(b, "b").where(_may_link(percent)("sketch_a", "sketch_b")).select("a", "b")
 
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        return docs.select(node.alias("node"), "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = materialize(pairs, name)
-        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = docs.select(node.alias("node"), "text").join(needed, "node", "left_semi").dropDuplicates(["node"])
+        texts = texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return materialize(both.where(_linked(size, percent)("text_a", "text_b")).select("a", "b"), f"{name}-linked")
 
@@ -109,11 +132,29 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     roots = connected_components(first)
     placed = buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     placed = materialize(placed, "placed")
-    mixed = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    mixed = placed.join(mixed.select("key", "least"), "key")
-    a = mixed.where("root <> least").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    b = mixed.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    rest = a.join(b, "key").where("root_a <> root_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+    def mixed(rows: DataFrame) -> DataFrame:
+        """Buckets whose documents aren't all connected yet."""
+        ends = rows.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("node").alias("n"))
+        return ends.where("least < most").select("key", "least", "n")
+
+    def unconnected(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Pairs that share a bucket but no root; one of them always lies outside the bucket's least root."""
+        held = rows.join(buckets, "key")
+        a = held.where("root <> least").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
+        b = held.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
+        pairs = a.join(b, "key").where("root_a <> root_b")
+        return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+    # Many documents share a bucket without being similar where they have a passage in common.
+    open_buckets = materialize(mixed(placed), "open-buckets")
+    costly = placed.join(open_buckets.where(F.col("n") > COSTLY_BUCKET), "key").groupBy("node", "root").agg(F.collect_list("key").alias("costly"))
+    costly = materialize(costly, "costly")
+    refined = costly.join(texts_of(costly.select("node")), "node").select(
+        "node", "root", F.explode(_refine(size, percent)("text", "costly")).alias("key")
+    )
+    refined = materialize(refined.distinct(), "refined")
+    rest = unconnected(placed, open_buckets.where(F.col("n") <= COSTLY_BUCKET)).union(unconnected(refined, mixed(refined)))
     second = verified(plausible(rest.distinct()), "second")
     roots = connected_components(first.union(second))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("group")

@@ -67,7 +67,7 @@ def _totals(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(sets: Sets, percent: int, costly: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which any two sets have one in common if ``100 * intersection >= percent * union``.
 
     Two sets of one size band differ in at most d shingles. The universe of shingles is dealt over
@@ -77,6 +77,9 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     pair is lost by this: if every equal segment is such a one and each of their next segments
     differs by two or more, the pair differs in more than d shingles.
 
+    The same holds for any rule by which a segment's content counts as telling little. With ``costly``,
+    sorted keys that too many sets have, only the keys that take their place are returned.
+
     Returns the texts and their keys. A set also gets the keys of the band below if sets of that band
     can be similar to it.
     """
@@ -100,18 +103,27 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         place = np.arange(first[-1]) - first[owner]
         name = mix((scheme[owner] * 2**32 + place).astype(np.uint64) + np.uint64(17))
         after = np.where(place + 1 < parts[owner], np.arange(first[-1]) + 1, first[owner])
-        weak = (held < TELLING) & (parts[owner] > 1)
-        texts.append(owner[~weak])
-        keys.append(mix(content + name)[~weak])
+        by_size = (held < TELLING) & (parts[owner] > 1)
+        own = mix(content + name)
+        weak = by_size if costly is None else by_size | np.isin(own, costly)
+        if costly is None:
+            texts.append(owner[~weak])
+            keys.append(own[~weak])
+
+        def add(weak_segment: np.ndarray, text: np.ndarray, key: np.ndarray) -> None:
+            # Keys that already stand for two segments can't be replaced again and stay.
+            kept = slice(None) if costly is None else ~by_size[weak_segment] | np.isin(key, costly)
+            texts.append(text[kept])
+            keys.append(key[kept])
+
         pair = mix(content + name + np.uint64(19))
-        texts.append(owner[weak])
-        keys.append(mix(content[after] + pair)[weak])
+        segments = np.flatnonzero(weak)
+        add(segments, owner[segments], mix(content[after[segments]] + pair[segments]))
         before = np.full(first[-1], -1)
-        before[after[weak]] = np.flatnonzero(weak)
+        before[after[segments]] = segments
         near = before[segment] >= 0
         weak_of = before[segment[near]]
-        texts.append(text[near])
-        keys.append(mix(content[segment[near]] - value[near] + pair[weak_of]))
+        add(weak_of, text[near], mix(content[segment[near]] - value[near] + pair[weak_of]))
     return np.concatenate(texts), np.concatenate(keys)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lemmata.llm import near_duplicates
 from lemmata.llm.components import connected_components
 from lemmata.llm.near_duplicates import document_groups, similar_documents
 from lemmata.llm.shingle_sets import all_sets, signatures
@@ -59,17 +60,21 @@ def test_similar_sets_always_share_a_key(seed):
         texts += [" ".join(base), " ".join(edited(rng, base, rng.randrange(1, 2 + len(base) // 35)))]
     (_, sets), = all_sets(pa.array(texts), 4)
     of, keys = signatures(sets, 85)
+    finer_of, finer = signatures(sets, 85, np.unique(keys))
     checked = 0
     for i in range(0, len(texts), 2):
         a, b = shingles(texts[i], 4), shingles(texts[i + 1], 4)
         if 100 * len(a & b) >= 85 * len(a | b):
             checked += 1
             assert np.intersect1d(keys[of == i], keys[of == i + 1]).size
+            # With every key counted as costly, what takes their place must still bring the pair together.
+            assert np.intersect1d(finer[finer_of == i], finer[finer_of == i + 1]).size
     assert checked > 50
 
 
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_tables_match_all_pairs(spark, request, which):
+@pytest.mark.parametrize("which,costly", [("sf_dir", 64), ("odd_dir", 64), ("sf_dir", 1)])
+def test_tables_match_all_pairs(spark, request, which, costly, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COSTLY_BUCKET", costly)
     data_dir = request.getfixturevalue(which)
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()]
     roots, sizes = all_pairs(rows, 4, 85)
