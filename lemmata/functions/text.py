@@ -51,7 +51,7 @@ def resolve_model_lang(lang: Column | str) -> Column:
 
 def strip_ends(text: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 at both ends (Spark's trim keeps controls)."""
-    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def has_letter(text: Column | str) -> Column:

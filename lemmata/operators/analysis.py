@@ -111,41 +111,39 @@ def _coverage(known: Column, words: Column) -> Column:
     return F.when(words > 0, known / words)
 
 
-def lexicon_coverage(tokens_outer: DataFrame) -> DataFrame:
+def lexicon_coverage(lines: DataFrame, tokens: DataFrame) -> DataFrame:
     """Share of word tokens the lexicon knows, per model language.
 
-    ``tokens_outer`` are token rows with one null-token row for each line
-    without tokens, so such lines are counted.
+    ``lines`` has the ``lang`` of every line that counts, with tokens or without; ``tokens`` are the token
+    rows of these lines. Lines without a language form a row of their own.
     """
-    per_line = _line_counts(tokens_outer)
-    out = per_line.groupBy(F.col("model_lang").alias("lang")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("tokens").alias("tokens"),
-        F.sum("word_tokens").alias("word_tokens"),
-        F.sum("known").alias("known"),
-        F.sum("changed").alias("changed"),
+    counted = _line_counts(tokens).groupBy(F.col("model_lang").alias("_lang")).agg(
+        *[F.sum(c).alias(c) for c in ("tokens", "word_tokens", "known", "changed")]
+    )
+    totals = lines.groupBy("lang").agg(F.count(F.lit(1)).alias("lines"))
+    out = totals.join(counted, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+        "lang", "lines", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tokens", "word_tokens", "known", "changed")]
     )
     return out.withColumn("coverage", _coverage(F.col("known"), F.col("word_tokens")))
 
 
-def lexicon_coverage_daily(tokens_outer: DataFrame) -> DataFrame:
+def lexicon_coverage_daily(lines: DataFrame, tokens: DataFrame) -> DataFrame:
     """Coverage of word tokens per UTC day of submission and model language.
 
     A language whose daily coverage falls is receiving text that its lexicon
-    does not know. ``tokens_outer`` carries ``submitted_at``; a line without
-    tokens counts as a line with no word tokens. Lines are summed first on the
-    token rows' own partitioning, so the daily totals are a partial aggregate
-    however many lines one day holds.
+    does not know. ``lines`` has ``lang`` and ``submitted_at`` of every line that
+    counts, with tokens or without; ``tokens`` are their token rows. Both are
+    totalled by partial aggregates, however many lines one day holds.
     """
     word = has_letter("token")
-    per_line = tokens_outer.groupBy(*LINE, utc_day("submitted_at").alias("day"), F.col("model_lang").alias("lang")).agg(
+    counted = tokens.groupBy(utc_day("submitted_at").alias("_day"), F.col("model_lang").alias("_lang")).agg(
         F.count(F.when(word, 1)).alias("word_tokens"),
         F.count(F.when(word & F.col("known"), 1)).alias("known"),
     )
-    out = per_line.groupBy("day", "lang").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("word_tokens").alias("word_tokens"),
-        F.sum("known").alias("known"),
+    totals = lines.groupBy(utc_day("submitted_at").alias("day"), "lang").agg(F.count(F.lit(1)).alias("lines"))
+    same = F.col("day").eqNullSafe(F.col("_day")) & F.col("lang").eqNullSafe(F.col("_lang"))
+    out = totals.join(counted, same, "left").select(
+        "day", "lang", "lines", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("word_tokens", "known")]
     )
     return out.withColumn("coverage", _coverage(F.col("known"), F.col("word_tokens")))
 

@@ -104,7 +104,7 @@ def lexicon_revision_diff(installed: DataFrame, refreshed: DataFrame) -> DataFra
     return both.select(*LEX_KEY, change.alias("change"), "old_lemma", "new_lemma").where(F.col("change").isNotNull())
 
 
-def lexicon_chains(lexicon: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def lexicon_chains(lexicon: DataFrame) -> DataFrame:
     """Chains of form-to-lemma steps of length two or more, and cycles.
 
     Starting from every form, each round looks the current value up as a
@@ -122,7 +122,7 @@ def lexicon_chains(lexicon: DataFrame, max_steps: int = 10_000) -> DataFrame:
         F.lit(0).alias("depth"),
     )
     done = []
-    for _ in range(max_steps):
+    while True:
         step = active.join(
             side, (active["model"] == side["_m"]) & (active["lang"] == side["_l"]) & (active["cur"] == side["_f"]), "left"
         ).select("model", "lang", "form", "cur", "seen", "depth", "_next")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lemmata.session import checkpoint_root
 
 _ROW_BITS = 33
 
@@ -36,13 +37,13 @@ def number_within_groups(df: DataFrame, group: str, order: str, name: str = "row
             F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_idx"),
         )
     )
+    # Both uses below must see the same partitions, so the keys are written once.
+    checkpoint_root(df.sparkSession)
+    keys = keys.checkpoint()
     # At most one row per (partition, group): its first index and row count.
     spans = keys.groupBy("_pid", group).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # spans has at most one row per (partition, group). Adaptive execution
-    # broadcasts it from its measured size, so the range shuffle that it and
-    # keys share runs once instead of once more for a count.
     numbered = keys.join(spans, ["_pid", group]).select(
         group, order, (F.col("_offset") + F.col("_idx") - F.col("_first")).alias(name)
     )

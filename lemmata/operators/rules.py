@@ -23,7 +23,6 @@ from lemmata.operators.analysis import top_k_per_group
 from lemmata.session import sized_broadcast
 
 CONTEXT = 3
-MAX_SUFFIX = 12
 TEST_SHARE = 5  # one form in five is held out when accuracy is measured
 
 
@@ -56,7 +55,7 @@ def learn_rules(lexicon: DataFrame, context: int = CONTEXT) -> DataFrame:
     return best.select("model", "lang", "suffix", "strip", "append", "support")
 
 
-def guess_lemmas(forms: DataFrame, rules: DataFrame, max_suffix: int = MAX_SUFFIX) -> DataFrame:
+def guess_lemmas(forms: DataFrame, rules: DataFrame) -> DataFrame:
     """Guess a lemma for each distinct (model, lang, form) of ``forms`` from ``rules``.
 
     Output: model, lang, form, lemma, suffix_length. Forms with no matching
@@ -65,7 +64,7 @@ def guess_lemmas(forms: DataFrame, rules: DataFrame, max_suffix: int = MAX_SUFFI
     distinct = forms.select("model", "lang", "form").distinct()
     cand = distinct.select(
         "model", "lang", "form",
-        F.explode(F.sequence(F.lit(0), F.least(F.length("form"), F.lit(max_suffix)))).alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.length("form"))).alias("_j"),
     ).withColumn("suffix", F.expr("right(form, _j)"))
     side = sized_broadcast(rules.select("model", "lang", "suffix", "strip", "append"))
     matched = cand.join(side, ["model", "lang", "suffix"]).where(F.col("strip") <= F.length("form"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lemmata.functions.text import resolve_model, resolve_model_lang, tokenize
 from lemmata.operators.counts import consolidate_ngram_counts, consolidate_term_counts
 from lemmata.operators.lemmatize import (
+    annotate_language,
     current_records,
     lemmatize_records,
     lemmatize_rows,
@@ -71,8 +72,7 @@ def resolve_language_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_lemmas_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of every lemmatizable submitted text, with its lemma."""
-    rows = with_row_id(_records(spark, data_dir))
-    toks = token_rows(rows, _lexicon(spark, data_dir), keys=["_rid"], carry=ROW_COLUMNS)
+    toks = token_rows(_records(spark, data_dir), _lexicon(spark, data_dir), keys=ROW_COLUMNS)
     return toks.select(*ROW_COLUMNS, F.col("pos").cast("int").alias("pos"), "token", "lemma")
 
 
@@ -304,18 +304,23 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of word tokens in current lines that the installed lexicon knows, per language."""
     from lemmata.operators import analysis
 
-    return analysis.lexicon_coverage(_current_tokens_outer(spark, data_dir))
+    lexicon = _lexicon(spark, data_dir)
+    return analysis.lexicon_coverage(_error_free_lines(spark, data_dir, lexicon), current_token_rows(spark, data_dir, lexicon))
+
+
+def _error_free_lines(spark: SparkSession, data_dir: str, lexicon: Lexicon) -> DataFrame:
+    """Model language and time of each current line whose language has a lexicon or is missing."""
+    lines = annotate_language(current_records(_records(spark, data_dir)), lexicon)
+    return lines.where(F.col("_has_lex") | F.col("lang").isNull()).select(F.col("_model_lang").alias("lang"), "submitted_at")
 
 
 def lexicon_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon coverage of current lines per UTC day of submission and language."""
     from lemmata.operators import analysis
 
-    current = current_records(_records(spark, data_dir))
-    tokens = token_rows(
-        current, _lexicon(spark, data_dir), keys=["batch_id", "line_key"], carry=["submitted_at"], outer=True
-    )
-    return analysis.lexicon_coverage_daily(tokens)
+    lexicon = _lexicon(spark, data_dir)
+    lines = _error_free_lines(spark, data_dir, lexicon)
+    return analysis.lexicon_coverage_daily(lines, current_token_rows(spark, data_dir, lexicon))
 
 
 def lexicon_coverage_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -340,10 +340,11 @@ LEXICON_COVERAGE_SQL = with_ctes(
     *_CORPUS,
     _LINE_COUNTS,
     body="""
-SELECT model_lang AS lang, count(*) AS lines, sum(tokens)::BIGINT AS tokens, sum(word_tokens)::BIGINT AS word_tokens,
-       sum(known)::BIGINT AS known, sum(changed)::BIGINT AS changed,
-       CASE WHEN sum(word_tokens) > 0 THEN sum(known) / sum(word_tokens) END AS coverage
-FROM line_counts WHERE error_free GROUP BY model_lang""",
+SELECT l.model_lang AS lang, count(*) AS lines, sum(l.tokens)::BIGINT AS tokens, sum(l.word_tokens)::BIGINT AS word_tokens,
+       sum(l.known)::BIGINT AS known, sum(l.changed)::BIGINT AS changed,
+       CASE WHEN sum(l.word_tokens) > 0 THEN sum(l.known) / sum(l.word_tokens) END AS coverage
+FROM line_counts l JOIN current_lines c USING (batch_id, line_key)
+WHERE c.lang IS NULL OR c.has_lex GROUP BY l.model_lang""",
 )
 
 LEXICON_COVERAGE_BY_BATCH_SQL = with_ctes(
@@ -369,7 +370,7 @@ SELECT DATE '1970-01-01' + CAST(floor(epoch_us(c.submitted_at) / 86400000000) AS
        sum(lc.known)::BIGINT AS known,
        CASE WHEN sum(lc.word_tokens) > 0 THEN sum(lc.known) / sum(lc.word_tokens) END AS coverage
 FROM line_counts lc JOIN current_lines c USING (batch_id, line_key)
-WHERE lc.error_free GROUP BY ALL""",
+WHERE c.lang IS NULL OR c.has_lex GROUP BY ALL""",
 )
 
 LEMMA_FORM_USAGE_SQL = with_ctes(

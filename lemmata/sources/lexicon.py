@@ -134,9 +134,14 @@ class Lexicon:
         return F.broadcast(pairs) if self._pairs_small else pairs
 
 
+def _with_empty_lang(stored: DataFrame) -> DataFrame:
+    """Partition folders keep an empty language as null; stored lexicons have no other null languages."""
+    return stored.withColumn("lang", F.coalesce("lang", F.lit("")))
+
+
 def load_lexicon(spark: SparkSession, root: str, langs: list[str] | None = None) -> DataFrame:
     """Scan an installed lexicon; a language filter prunes partition folders."""
-    df = read_parquet(spark, root, LEXICON_SCHEMA)
+    df = _with_empty_lang(read_parquet(spark, root, LEXICON_SCHEMA))
     if langs is not None:
         df = df.where(F.col("lang").isin(list(langs)))
     return df.select(*LEXICON_COLUMNS)
@@ -144,7 +149,7 @@ def load_lexicon(spark: SparkSession, root: str, langs: list[str] | None = None)
 
 def _installed_pairs(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return read_parquet(spark, root, LEXICON_SCHEMA).select("model", "lang").distinct()
+        return _with_empty_lang(read_parquet(spark, root, LEXICON_SCHEMA)).select("model", "lang").distinct()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -218,6 +223,6 @@ def refresh_lexicon(spark: SparkSession, imports_path: str, lexicon_root: str) -
             F.col("w.updated_at").alias("updated_at"),
         ),
     )
-    return read_parquet(spark, lexicon_root, REFRESHED_SCHEMA).select(
+    return _with_empty_lang(read_parquet(spark, lexicon_root, REFRESHED_SCHEMA)).select(
         "model", "lang", "form", "lemma", "file_name", "updated_at"
     )

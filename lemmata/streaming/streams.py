@@ -43,9 +43,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet at ``path`` (a folder of files, or one file) as an append-only stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
@@ -91,7 +93,7 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 def lemmatize_records_stream(
     spark: SparkSession, records_path: str, lexicon: Lexicon, target: str, checkpoint: str,
-    available_now: bool = True, max_files_per_trigger: int = 1,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Lemmatize submitted lines as they arrive and merge them into the keyed table ``target``."""
     checkpoint_root(large_state(spark))
@@ -123,7 +125,7 @@ TERM_SUMS_SCHEMA = T.StructType(
 
 def consolidate_term_counts_stream(
     spark: SparkSession, counts_path: str, lexicon: Lexicon, sums_path: str, result_path: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = True, max_files_per_trigger: int = 1,
+    buckets: int = DEFAULT_BUCKETS, available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Consolidate term frequency rows by lemma as they arrive.
 
@@ -190,7 +192,7 @@ REQUESTS_TABLE_SCHEMA = T.StructType(
 
 def serve_requests_stream(
     spark: SparkSession, requests_path: str, lexicon: Lexicon, target: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = True, max_files_per_trigger: int = 1,
+    buckets: int = DEFAULT_BUCKETS, available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Answer logged requests as they arrive, one reply per request_id.
 
