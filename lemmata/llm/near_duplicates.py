@@ -15,6 +15,7 @@ from pyspark.sql.functions import arrow_udf
 from lemmata.llm.components import connected_components
 from lemmata.llm.shingle_sets import all_sets, signatures, sketches
 from lemmata.llm.tables import materialize, read_documents
+from lemmata.session import sized_broadcast
 
 SIGNED = "struct<n_shingles:bigint,sketch:binary,keys:array<bigint>>"
 
@@ -119,11 +120,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return pairs.join(a, "a").join(b, "b").where(_may_link(percent)("sketch_a", "sketch_b")).select("a", "b")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
+        # Where the nodes' numbers fit a checked broadcast, only their texts are shuffled.
+        nodes = sized_broadcast(nodes.distinct())
         return docs.select(node.alias("node"), "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = materialize(pairs, name)
-        texts = texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+        texts = texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return materialize(both.where(_linked(size, percent)("text_a", "text_b")).select("a", "b"), f"{name}-linked")
 
