@@ -8,34 +8,40 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from lemmata.llm.components import connected_components
-from lemmata.llm.shingle_sets import all_sets, signatures, sketches
+from lemmata.llm.shingle_sets import SKETCH_WORDS, all_sets, signatures, sketches
 from lemmata.llm.tables import materialize, read_documents
-from lemmata.session import sized_broadcast
+from lemmata.session import fits_broadcast, sized_broadcast
 
-SIGNED = "struct<n_shingles:bigint,sketch:binary,keys:array<bigint>>"
+PARTS = [f"bits{i}" for i in range(SKETCH_WORDS)]
+SIGNED = f"struct<n_shingles:bigint,sketch:struct<{','.join(f'{p}:bigint' for p in PARTS)}>,keys:array<bigint>>"
 
-
-# Documents in a bucket beyond which its key is replaced by more telling ones.
-COSTLY_BUCKET = 64
+# Rounds that link each document with the likeliest hub of its buckets before pairs are compared.
+STAR_ROUNDS = 3
+# Pairs to compare for each document of a bucket beyond which its key is replaced by more telling ones.
+# To compare two sketches takes some ten nanoseconds, and to find a document's finer keys some ten microseconds.
+COSTLY_PAIRS = 1000
+# Sketches up to this number (about 10 MB) are sent to every executor rather than shuffled with the pairs.
+BROADCAST_SKETCHES = 100_000
 
 
 def _sign(size: int, percent: int):
     @arrow_udf(SIGNED)
     def sign(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("n_shingles", pa.int64()), ("sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
+        bits = pa.struct([(p, pa.int64()) for p in PARTS])
+        kind = pa.struct([("n_shingles", pa.int64()), ("sketch", bits), ("keys", pa.list_(pa.int64()))])
         out = []
         for _, sets in all_sets(texts, size):
             of, keys = signatures(sets, percent)
             order = np.argsort(of, kind="stable")
             ends = np.searchsorted(of[order], np.arange(len(sets.sizes) + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))
-            counts = pa.array([x.tobytes() for x in sketches(sets)], pa.binary())
-            out.append(pa.StructArray.from_arrays([pa.array(sets.sizes, pa.int64()), counts, lists], fields=list(kind)))
+            sketch = pa.StructArray.from_arrays([pa.array(x) for x in sketches(sets).view(np.int64).T.copy()], fields=list(bits))
+            out.append(pa.StructArray.from_arrays([pa.array(sets.sizes, pa.int64()), sketch, lists], fields=list(kind)))
         return pa.concat_arrays(out) if out else pa.array([], kind)
 
     return sign
@@ -58,19 +64,16 @@ def _refine(size: int, percent: int):
     return refine
 
 
-def _may_link(percent: int):
-    """A column function: whether two sketches allow the sets to be similar."""
+def _least_difference(a: str, b: str) -> Column:
+    """Shingles that only one of two documents has, at least: the bits in which their sketches differ."""
+    bits = [F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARTS]
+    return sum(bits[1:], bits[0])
 
-    @arrow_udf("boolean")
-    def may_link(a: pa.Array, b: pa.Array) -> pa.Array:
-        if not len(a):
-            return pa.array([], pa.bool_())
-        x, y = (np.frombuffer(b"".join(s.to_pylist()), "<u2").reshape(len(s), -1).astype(np.int64) for s in (a, b))
-        shared, total = np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1)
-        full = (x == 65535).any(axis=1) | (y == 65535).any(axis=1)
-        return pa.array(full | (100 * shared >= percent * (total - shared)))
 
-    return may_link
+def _may_link(percent: int, a: str = "_a", b: str = "_b") -> Column:
+    """Whether the sketches and sizes of two documents allow them to be similar."""
+    most = (100 - percent) * (F.col(f"n_shingles{a}") + F.col(f"n_shingles{b}"))
+    return (100 + percent) * _least_difference(f"sketch{a}", f"sketch{b}") <= most
 
 
 def _linked(size: int, percent: int):
@@ -98,8 +101,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     and their ``group`` is null. Equal texts are one node of the graph, so copies are never paired.
     Columns named ``n_shingles`` or ``group`` are replaced.
 
-    Most documents of a group are linked by the first round, which compares each with the least node of
-    its buckets. The second compares what shares a bucket and isn't connected yet, so no link is lost.
+    Most documents of a group are linked by a few rounds that compare each with one hub of its buckets.
+    Then all that share a bucket and aren't connected yet are compared, so no link is lost.
     """
     docs = docs.drop("n_shingles", "group")
     node = F.xxhash64("text")
@@ -109,15 +112,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         "signatures",
     )
     keyed = signed.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    buckets = materialize(keyed.join(shared.select("key", "hub"), "key").distinct(), "buckets")
+    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    shared = sized_broadcast(materialize(shared.select("key"), "shared-keys"))
+    buckets = materialize(keyed.join(shared, "key", "left_semi").distinct(), "buckets")
     marks = materialize(
-        signed.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "sketch").distinct(), "sketches"
+        signed.join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "n_shingles", "sketch"), "sketches"
     )
-
-    def plausible(pairs: DataFrame) -> DataFrame:
-        a, b = marks.toDF("a", "sketch_a"), marks.toDF("b", "sketch_b")
-        return pairs.join(a, "a").join(b, "b").where(_may_link(percent)("sketch_a", "sketch_b")).select("a", "b")
+    if fits_broadcast(marks, BROADCAST_SKETCHES):
+        marks = F.broadcast(marks)
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         # Where the nodes' numbers fit a checked broadcast, only their texts are shuffled.
@@ -130,36 +132,51 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return materialize(both.where(_linked(size, percent)("text_a", "text_b")).select("a", "b"), f"{name}-linked")
 
-    stars = plausible(buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    first = verified(stars.groupBy("a").agg(F.min("b").alias("b")), "first")
-    roots = connected_components(first)
-    placed = buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    placed = materialize(placed, "placed")
+    placed = buckets.withColumn("root", F.col("node"))
+    roots = marks.sparkSession.createDataFrame([], "node bigint, root bigint")
+    for turn in range(STAR_ROUNDS):
+        order = F.xxhash64("node", F.lit(turn))
+        hubs = placed.groupBy("key").agg(F.min_by("node", order).alias("b"), F.min_by("root", order).alias("root_b"))
+        stars = placed.join(hubs, "key").where("root <> root_b").select(F.col("node").alias("a"), "b").distinct()
+        sketched = stars.join(marks.toDF("a", "n_shingles_a", "sketch_a"), "a").join(marks.toDF("b", "n_shingles_b", "sketch_b"), "b")
+        difference = _least_difference("sketch_a", "sketch_b")
+        likeliest = sketched.where(_may_link(percent)).groupBy("a").agg(F.min_by("b", difference).alias("b"))
+        links = verified(likeliest, f"star-{turn}")
+        if links.isEmpty():
+            break
+        roots = connected_components(roots.toDF("a", "b").union(links))
+        placed = buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+        placed = materialize(placed, "placed")
 
     def mixed(rows: DataFrame) -> DataFrame:
-        """Buckets whose documents aren't all connected yet."""
-        ends = rows.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("node").alias("n"))
-        return ends.where("least < most").select("key", "least", "n")
+        """Buckets whose documents aren't all connected yet, their commonest root and their open pairs."""
+        held = rows.groupBy("key", "root").agg(F.count("node").alias("n")).groupBy("key").agg(
+            F.max_by("root", "n").alias("common"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("connected")
+        )
+        return held.withColumn("pairs", F.expr("(n * n - connected) div 2")).where("pairs > 0").select("key", "common", "n", "pairs")
 
     def unconnected(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-        """Pairs that share a bucket but no root; one of them always lies outside the bucket's least root."""
-        held = rows.join(buckets, "key")
-        a = held.where("root <> least").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-        b = held.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-        pairs = a.join(b, "key").where("root_a <> root_b")
-        return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        """Pairs that share a bucket but no root and may be similar. One lies outside the bucket's commonest root."""
+        held = rows.join(buckets.select("key", "common"), "key").join(marks, "node")
+        a, b = (held.select("key", "common", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n_shingles", "sketch")]) for x in "ab")
+        once = (F.col("root_b") == F.col("common")) | (F.col("node_a") < F.col("node_b"))
+        pairs = a.where("root_a <> common").join(b, ["key", "common"])
+        return pairs.where((F.col("root_a") != F.col("root_b")) & once & _may_link(percent)).select(
+            F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")
+        )
 
     # Many documents share a bucket without being similar where they have a passage in common.
     open_buckets = materialize(mixed(placed), "open-buckets")
-    costly = placed.join(open_buckets.where(F.col("n") > COSTLY_BUCKET), "key").groupBy("node", "root").agg(F.collect_list("key").alias("costly"))
+    is_costly = F.col("pairs") > COSTLY_PAIRS * F.col("n")
+    costly = placed.join(open_buckets.where(is_costly), "key").groupBy("node", "root").agg(F.collect_list("key").alias("costly"))
     costly = materialize(costly, "costly")
     refined = costly.join(texts_of(costly.select("node")), "node").select(
         "node", "root", F.explode(_refine(size, percent)("text", "costly")).alias("key")
     )
     refined = materialize(refined.distinct(), "refined")
-    rest = unconnected(placed, open_buckets.where(F.col("n") <= COSTLY_BUCKET)).union(unconnected(refined, mixed(refined)))
-    second = verified(plausible(rest.distinct()), "second")
-    roots = connected_components(first.union(second))
+    rest = unconnected(placed, open_buckets.where(~is_costly)).union(unconnected(refined, mixed(refined)))
+    last = verified(rest.distinct(), "rest")
+    roots = connected_components(roots.toDF("a", "b").union(last))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("group")
     return signed.join(roots, "node", "left").select("row.*", "n_shingles", group)
 

@@ -44,8 +44,8 @@ def shingle_sets(words: Words, size: int) -> Sets:
 BAND = 1.3
 #: A segment with fewer shingles is equal in many sets by chance.
 TELLING = 2
-#: Counters of a set's sketch.
-COUNTERS = 128
+#: 64-bit words of a set's sketch.
+SKETCH_WORDS = 8
 
 
 def _band_tops(largest: int) -> np.ndarray:
@@ -128,10 +128,15 @@ def signatures(sets: Sets, percent: int, costly: np.ndarray | None = None) -> tu
 
 
 def sketches(sets: Sets) -> np.ndarray:
-    """For each text, how many of its shingles fall to each of COUNTERS counters."""
-    n = len(sets.starts) - 1
-    at = sets.text * COUNTERS + (mix(sets.shingle + np.uint64(23)) % np.uint64(COUNTERS)).astype(np.int64)
-    return np.minimum(np.bincount(at, minlength=n * COUNTERS), 65535).astype("<u2").reshape(n, COUNTERS)
+    """For each text, SKETCH_WORDS words of bits, each telling whether an odd number of shingles falls to it.
+
+    A shingle that only one of two sets has changes one bit, so the sketches of two sets differ in no
+    more bits than the sets have differences.
+    """
+    out = np.zeros((len(sets.starts) - 1, SKETCH_WORDS), np.uint64)
+    bit = mix(sets.shingle + np.uint64(23)) % np.uint64(64 * SKETCH_WORDS)
+    np.bitwise_xor.at(out, (sets.text, (bit // np.uint64(64)).astype(np.int64)), np.uint64(1) << (bit % np.uint64(64)))
+    return out
 
 
 def all_sets(texts: pa.Array, size: int):

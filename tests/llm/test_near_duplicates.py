@@ -12,7 +12,7 @@ import pytest
 from lemmata.llm import near_duplicates
 from lemmata.llm.components import connected_components
 from lemmata.llm.near_duplicates import document_groups, similar_documents
-from lemmata.llm.shingle_sets import all_sets, signatures
+from lemmata.llm.shingle_sets import all_sets, signatures, sketches
 
 
 def shingles(text, size):
@@ -61,9 +61,11 @@ def test_similar_sets_always_share_a_key(seed):
     (_, sets), = all_sets(pa.array(texts), 4)
     of, keys = signatures(sets, 85)
     finer_of, finer = signatures(sets, 85, np.unique(keys))
+    bits = sketches(sets)
     checked = 0
     for i in range(0, len(texts), 2):
         a, b = shingles(texts[i], 4), shingles(texts[i + 1], 4)
+        assert np.bitwise_count(bits[i] ^ bits[i + 1]).sum() <= len(a ^ b)
         if 100 * len(a & b) >= 85 * len(a | b):
             checked += 1
             assert np.intersect1d(keys[of == i], keys[of == i + 1]).size
@@ -72,9 +74,9 @@ def test_similar_sets_always_share_a_key(seed):
     assert checked > 50
 
 
-@pytest.mark.parametrize("which,costly", [("sf_dir", 64), ("odd_dir", 64), ("sf_dir", 1)])
+@pytest.mark.parametrize("which,costly", [("sf_dir", 1000), ("odd_dir", 1000), ("sf_dir", 0)])
 def test_tables_match_all_pairs(spark, request, which, costly, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "COSTLY_BUCKET", costly)
+    monkeypatch.setattr(near_duplicates, "COSTLY_PAIRS", costly)
     data_dir = request.getfixturevalue(which)
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()]
     roots, sizes = all_pairs(rows, 4, 85)
