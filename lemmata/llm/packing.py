@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import LongType
 
 from lemmata.llm.tables import materialize, read_documents
+from lemmata.session import sized_broadcast
 
 # Words whose token ids a task remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 300_000
@@ -86,6 +89,19 @@ def plan_best_fit(histogram: dict[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+@arrow_udf(LongType())
+def _earlier_in_part(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each row, how many rows before it in its partition are equally long."""
+    seen: dict[int, int] = {}
+    for batch in lengths:
+        found, which, counts = np.unique(batch.to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
+        before = np.array([seen.get(n, 0) for n in found.tolist()], np.int64)
+        out = np.empty(len(which), np.int64)
+        out[np.argsort(which, kind="stable")] = np.arange(len(which)) + np.repeat(before - np.cumsum(counts) + counts, counts)
+        seen.update(zip(found.tolist(), (before + counts).tolist(), strict=True))
+        yield pa.array(out)
+
+
 def pack(pieces: DataFrame, length_column: str, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that are ``length_column`` tokens long.
 
@@ -98,23 +114,19 @@ def pack(pieces: DataFrame, length_column: str, capacity: int) -> DataFrame:
             F.struct("*").alias("row"),
             F.col(length_column).cast("long").alias("slot_length"),
             F.spark_partition_id().alias("part"),
-            F.monotonically_increasing_id().alias("place"),
+            _earlier_in_part(F.col(length_column).cast("long")).alias("local"),
         ),
         "pieces",
     )
     # Ranks within a length are counted within each written part first, so that a frequent length
-    # never meets in one task; the parts' totals then say where each part starts.
+    # never meets in one task; the parts' totals then say where each part starts. The rows themselves
+    # aren't shuffled as long as the totals fit a checked broadcast.
     totals = rows.groupBy("slot_length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("slot_length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("slot_length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     histogram = {r[0]: r[1] for r in totals.groupBy("slot_length").agg(F.sum("n")).collect()}
     plan = spark.createDataFrame(plan_best_fit(histogram, capacity), SLOTS_SCHEMA)
-    within = Window.partitionBy("slot_length", "part").orderBy("place")
-    ranked = (
-        rows.withColumn("local", F.row_number().over(within) - 1)
-        .join(starts, ["slot_length", "part"])
-        .withColumn("rank", F.col("earlier") + F.col("local"))
-    )
+    ranked = rows.join(sized_broadcast(starts), ["slot_length", "part"]).withColumn("rank", F.col("earlier") + F.col("local"))
     return ranked.join(
         F.broadcast(plan),  # bounded by the capacity, see plan_best_fit
         (ranked["slot_length"] == plan["slot_length"])
