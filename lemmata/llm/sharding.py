@@ -1,8 +1,8 @@
 """Deal linked documents over shards of equal size with few links cut.
 
-Balanced label propagation: documents move towards the shard that most of their neighbours are in, as
-far as the shards' quotas allow. A last step makes all sizes equal, moving documents first that leave no
-neighbour behind.
+Balanced label propagation: documents start in the shard of their least neighbour and move towards the
+shard that most of their neighbours are in, as far as the shards' quotas allow, until that cuts no fewer
+links. A last step makes all sizes equal, moving documents first that leave no neighbour behind.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from lemmata.llm.tables import materialize, ranked, read_documents
 
 # Shards may exceed their share by this much while documents move.
 SLACK = 0.05
+# Moves end after this many rounds in a row without fewer cut links; by chance a single one may bring nothing.
+PATIENCE = 5
+# Groups of at least this part of a shard are dealt by size, so there are few enough of them to collect.
+LARGE = 0.01
 
 
 def _wishes(state: DataFrame, links: DataFrame) -> DataFrame:
@@ -28,21 +32,46 @@ def _wishes(state: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 6) -> DataFrame:
-    """``node`` and ``shard`` after ``rounds`` of moves; ``links`` (``a``, ``b``) must hold both directions.
+def first_labels(nodes: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """``node``, ``near`` (the least of it and its neighbours), ``small`` and ``shard``, which is the same for equal ``near``.
+
+    Large groups, those not ``small``, go by falling size to the shard that has the fewest rows of such groups.
+    """
+    least = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+    rows = materialize(nodes.select("node").join(least, "node", "left").select("node", F.least("least", "node").alias("near")), "near")
+    bound = max(2, rows.count() / shards * LARGE)
+    large = rows.groupBy("near").count().where(F.col("count") >= bound).collect()  # shards / LARGE rows at most
+    held, dealt = [0] * shards, []
+    for near, n in sorted(large, key=lambda r: (-r[1], r[0])):
+        to = held.index(min(held))
+        held[to] += n
+        dealt.append((near, to))
+    dealt = F.broadcast(nodes.sparkSession.createDataFrame(dealt, "near long, to int"))
+    by_hash = F.pmod(F.xxhash64("near"), F.lit(shards)).cast("int")
+    return rows.join(dealt, "near", "left").select("node", "near", F.col("to").isNull().alias("small"), F.coalesce("to", by_hash).alias("shard"))
+
+
+def propagate_labels(state: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """``node`` and ``shard`` after moves from ``state``; ``links`` (``a``, ``b``) must hold both directions.
 
     In each round half of the nodes may move. As many move from one shard to another as move back, and
-    some more where there is room.
+    some more where there is room. Rounds go on while they cut fewer links; the best one's shards are returned.
     """
-    state = materialize(nodes.select("node", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")), "shards")
-    total = state.count()
-    room = int(total / shards * (1 + SLACK)) + 1
-    for k in range(rounds):
+    state = best = materialize(state.select("node", "shard"), "shards")
+    room = int(state.count() / shards * (1 + SLACK)) + 1
+    most, idle, k = -1, 0, 0
+    while True:
+        wishes = materialize(_wishes(state, links), "wishes")
+        whole, wanted = wishes.agg(F.sum("here"), F.count_if(F.col("there") > F.col("here"))).first()
+        if (whole or 0) > most:
+            most, idle, best = whole or 0, 0, state
+        else:
+            idle += 1
+        if not wanted or idle == PATIENCE:
+            return best
         turn = F.pmod(F.xxhash64("node", F.lit(k)), F.lit(2)) == 0
-        moves = materialize(_wishes(state, links).where("wish <> shard and there > here").where(turn).select("node", "shard", "wish"), "moves")
+        moves = wishes.where("there > here").where(turn).select("node", "shard", "wish")
         flows = {(r[0], r[1]): r[2] for r in moves.groupBy("shard", "wish").count().collect()}  # shards**2 rows at most
-        if not flows:
-            break
         sizes = {r[0]: r[1] for r in state.groupBy("shard").count().collect()}
         quota = [
             (s, t, min(1.0, (min(n, flows.get((t, s), 0)) + max(0, room - sizes.get(t, 0)) / shards) / n)) for (s, t), n in flows.items()
@@ -53,7 +82,7 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: in
         state = materialize(
             state.join(moved, "node", "left").select("node", F.coalesce("wish", "shard").alias("shard")), "shards"
         )
-    return state
+        k += 1
 
 
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFrame:
@@ -61,19 +90,21 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFram
 
     ``nodes`` has distinct ``node`` numbers; ``links`` has pairs ``a``, ``b`` of them. Repeated links count as often,
     and links of a node with itself are left out. More shards than nodes leave some empty.
+
+    Where linked nodes alone exceed a shard's share, equal sizes may split a group at the end of each shard.
     """
     links = links.where("a <> b").select("a", "b")
     both = materialize(links.union(links.select("b", "a")), "links")
-    state = propagate_labels(nodes, both, shards)
-    # Neighbours stand beside each other: first by their least neighbour, nodes without one in their shard last.
+    first = materialize(first_labels(nodes, both, shards), "first-shards")
+    state = propagate_labels(first, both, shards)
+    # Neighbours stand beside each other: large groups first, nodes without a neighbour in their shard last.
     wishes = _wishes(state, both).select("node", (F.col("here") == 0).alias("loose"))
-    least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
     placed = (
         state.join(wishes, "node", "left")
-        .join(least, "node", "left")
-        .select("node", "shard", F.coalesce("loose", F.lit(True)).alias("loose"), F.least("least", "node").alias("near"))
+        .join(first.select("node", "near", "small"), "node")
+        .select("node", "shard", F.coalesce("loose", F.lit(True)).alias("loose"), "small", "near")
     )
-    rows = materialize(ranked(placed, "shard", ["loose", "near", "node"], "shard-order"), "shard-ranks")
+    rows = materialize(ranked(placed, "shard", ["loose", "small", "near", "node"], "shard-order"), "shard-ranks")
     sizes = {r[0]: r[1] for r in rows.groupBy("shard").count().collect()}
     total = sum(sizes.values())
     share = {s: total // shards + (i < total % shards) for i, s in enumerate(sorted(range(shards), key=lambda s: -sizes.get(s, 0)))}

@@ -45,6 +45,28 @@ def test_few_links_are_cut(spark):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.35 * len(links)
 
 
+def test_equal_texts_stay_together(spark):
+    sizes = [2] * 300 + [5] * 60 + [20] * 20 + [300] * 3
+    texts = [f"text {g}" for g, n in enumerate(sizes) for _ in range(n)] + [f"single {i}" for i in range(1500)]
+    random.Random(3).shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+    rows = shard_documents(docs, 4).collect()
+    check(rows, 4)
+    shards = defaultdict(set)
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert [t for t, found in shards.items() if len(found) > 1] == []
+
+
+def test_chains_gather(spark):
+    links = [(6 * c + i, 6 * c + i + 1) for c in range(100) for i in range(5)]
+    nodes = spark.createDataFrame([(i,) for i in range(1200)], "node long")
+    rows = balanced_shards(nodes, spark.createDataFrame(links, "a long, b long"), 4).collect()
+    check(rows, 4)
+    shard = {r.node: r.shard for r in rows}
+    assert sum(shard[a] != shard[b] for a, b in links) < 0.35 * len(links)
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (1, ""), (2, "same"), (3, "same"), (4, "x" * 200_000), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "'n' as node", "7 as shard", "8 as rank")
