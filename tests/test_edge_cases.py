@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lemmata.functions.text import strip_ends
@@ -12,7 +13,7 @@ from lemmata.operators.numbering import number_within_groups
 from lemmata.operators.rules import guess_lemmas
 from lemmata.plans import jobs
 from lemmata.sources.lexicon import Lexicon
-from lemmata.sources.payloads import parse_lines_json, parse_term_counts_json, validate_payloads
+from lemmata.sources.payloads import parse_lines_json, parse_term_counts_json, validate_payloads, with_entries
 
 NOW = datetime.datetime(2026, 3, 1)
 REQUEST = "request_id long, route string, lang string, body string, received_at timestamp"
@@ -26,9 +27,9 @@ def errors(spark, bodies, route):
 
 
 def test_bodies_are_one_json_object(spark):
-    bodies = ['{"a":"x"}', ' {"a":"x"} ', "{}", '{"a":"x"} junk', '{"a":"x"}{"b":"y"}', '{"a":"x"},{"b":"y"}', '{"a":"x"', "[]", "1", '"s"', '{"a":1}', "null", '{"a":"x"}],[{"b":"y"}']
+    bodies = ['{"a":"x"}', ' {"a":"x"} ', "{}", '{"a":"x"} junk', '{"a":"x"}{"b":"y"}', '{"a":"x"},{"b":"y"}', '{"a":"x"', "[]", "1", '"s"', '{"a":1}', "null", '{"a":"x"}],[{"b":"y"}', '{"a":"x"}\\,', '{"a":"\\q"}']
     m = "malformed"
-    assert errors(spark, bodies, "lines")[1] == [None, None, None, m, m, m, m, m, m, m, "bad_value", m, m]
+    assert errors(spark, bodies, "lines")[1] == [None, None, None, m, m, m, m, m, m, m, "bad_value", m, m, m, m]
 
 
 def test_long_texts_are_valid(spark):
@@ -77,3 +78,19 @@ def test_rules_with_long_suffixes_apply(spark):
     rules = spark.createDataFrame([("m", "l", suffix, 16, "x", 3)], "model string, lang string, suffix string, strip int, append string, support long")
     forms = spark.createDataFrame([("m", "l", "q" + suffix)], "model string, lang string, form string")
     assert guess_lemmas(forms, rules).first().lemma == "qx"
+
+
+def test_one_text_may_exceed_128_mib(spark):
+    n = 140 * 2**20
+    body = F.concat(F.lit('{"a":"'), F.repeat(F.col("id").cast("string"), F.lit(n)), F.lit('"}'))
+    entries = with_entries(spark.range(1).select(body.alias("body")), "body", "e")
+    assert entries.select(F.size("e"), F.length(F.col("e")[0]["value"]["text"])).first() == (1, n)
+
+
+def test_value_types_are_told_apart(spark):
+    # All bodies are made up for this test, also the faulty ones.
+    bodies = [r'{"a":"5","b":"\"{","c":"\\"}', '{"a":"5","b":5}', '{"a":null}', '{"a":{"b":"c"}}', '{"a":["b"]}', '{"a":true}', "{'a':'b'}", r'{"a\"":"","a\"":"\""}']
+    b = "bad_value"
+    assert errors(spark, bodies, "lines")[1] == [None, b, b, b, b, b, "malformed", None]
+    bodies = [r'{"lines":{"a\"":1,"a\"":2}}', '{"lines":{"a":"1"}}', '{"lines":{"a":"x"},"a":7}', '{"lines":"{}"}', '{"lines":null}', '{"lines":{}}', '{}', '{"lines":{"a":1.0}}', '{"lines":{"a":null}}']
+    assert errors(spark, bodies, "multiset")[1] == [None, b, None, b, b, None, b, b, b]
