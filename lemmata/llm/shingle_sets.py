@@ -40,7 +40,7 @@ def shingle_sets(words: Words, size: int) -> Sets:
     return Sets(of, shingles, np.searchsorted(of, np.arange(len(words.counts) + 1)))
 
 
-#: Sizes of one band lie within this factor of each other.
+#: Sizes of one band lie within this factor of each other, or a larger one if less similar sets are to be found.
 BAND = 1.3
 #: A segment with fewer shingles is equal in many sets by chance.
 TELLING = 2
@@ -48,10 +48,11 @@ TELLING = 2
 SKETCH_WORDS = 8
 
 
-def _band_tops(largest: int) -> np.ndarray:
+def _band_tops(largest: int, percent: int) -> np.ndarray:
+    """The largest size of each band; similar sets are in the same band or in neighbouring ones."""
     tops = [1]
     while tops[-1] < largest:
-        tops.append(max(tops[-1] + 1, int(tops[-1] * BAND)))
+        tops.append(max(tops[-1] + 1, int(tops[-1] * BAND), 100 * tops[-1] // percent))
     return np.array(tops)
 
 
@@ -84,7 +85,7 @@ def signatures(sets: Sets, percent: int, costly: np.ndarray | None = None) -> tu
     can be similar to it.
     """
     sizes = sets.sizes
-    tops = _band_tops(int(sizes.max(initial=1)))
+    tops = _band_tops(int(sizes.max(initial=1)), percent)
     band = np.searchsorted(tops, sizes)
     texts, keys = [], []
     for lower in (0, 1):

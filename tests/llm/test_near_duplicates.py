@@ -74,6 +74,15 @@ def test_similar_sets_always_share_a_key(seed):
     assert checked > 50
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80])
+def test_a_set_shares_a_key_with_the_largest_similar_one(percent):
+    for n in range(20, 160, 7):
+        words = [f"w{i}" for i in range(100 * n // percent)]
+        (_, sets), = all_sets(pa.array([" ".join(words[:n]), " ".join(words)]), 1)
+        of, keys = signatures(sets, percent)
+        assert np.intersect1d(keys[of == 0], keys[of == 1]).size
+
+
 @pytest.mark.parametrize("which,costly", [("sf_dir", 1000), ("odd_dir", 1000), ("sf_dir", 0)])
 def test_tables_match_all_pairs(spark, request, which, costly, monkeypatch):
     monkeypatch.setattr(near_duplicates, "COSTLY_PAIRS", costly)
