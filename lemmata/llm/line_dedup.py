@@ -26,16 +26,15 @@ def _line_blocks(docs: DataFrame, levels: int, min_words: int) -> DataFrame:
         lambda x, i: F.struct(
             i.alias("at"),
             F.xxhash64(x).alias("name"),
-            (F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1).cast("long").alias("words"),
-            x.rlike(r"[^ \t-\r]").alias("full"),
+            F.regexp_count(x, F.lit(r"[^ \t-\r]+")).cast("long").alias("words"),
         ),
     )
-    end = F.struct(F.size(split).alias("at"), F.lit(None).cast("long").alias("name"), F.lit(0).cast("long").alias("words"), F.lit(True).alias("full"))
+    end = F.struct(F.size(split).alias("at"), F.lit(None).cast("long").alias("name"), F.lit(0).cast("long").alias("words"))
     rows = (
         docs.where("text is not null")
         .select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.concat(line, F.array(end)).alias("lines"))
         .dropDuplicates(["doc"])
-        .select("doc_id", "doc", F.posexplode(F.filter("lines", lambda x: x["full"])).alias("p", "line"))
+        .select("doc_id", "doc", F.posexplode(F.filter("lines", lambda x: (x["words"] > 0) | x["name"].isNull())).alias("p", "line"))
         .select("doc_id", "doc", "p", "line.at", "line.words", F.col("line.name").alias("name0"))
     )
     inside = Window.partitionBy("doc").orderBy("p")

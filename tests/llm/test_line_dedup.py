@@ -9,7 +9,7 @@ import pytest
 
 from lemmata.llm.line_dedup import documents_without_repeated_lines, drop_repeated_lines
 
-WORD = re.compile("[^\x20\x09-\x0d]")
+WORD = re.compile("[^\x20\x09-\x0d]+")
 
 
 def plain(rows, min_words):
@@ -17,7 +17,7 @@ def plain(rows, min_words):
     seqs = []
     for _, text in rows:
         lines = (text or "").split("\n")
-        seqs.append([(i, x, x.count(" ") + 1) for i, x in enumerate(lines) if WORD.search(x)])
+        seqs.append([(i, x, len(WORD.findall(x))) for i, x in enumerate(lines) if WORD.search(x)])
     where = {}
     for d, seq in enumerate(seqs):
         for p, (_, x, _) in enumerate(seq):
@@ -46,7 +46,7 @@ def plain(rows, min_words):
 @pytest.mark.parametrize("seed", range(3))
 def test_random_lines_match_a_plain_search(spark, seed):
     rng = random.Random(seed)
-    kinds = ["a", "b c", "d e f", "", "g h i j k", " ", "l m"]
+    kinds = ["a", "b c", "d e f", "", "g\th\ti  j\tk", " ", "l m "]
     rows = [(i, "\n".join(rng.choice(kinds) for _ in range(rng.choice([1, 3, 12, 40])))) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     words = [6, 11, 17][seed]
