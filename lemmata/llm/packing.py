@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
+from lemmata.llm.bpe import word_encoder
 from lemmata.llm.tables import materialize, read_documents
 from lemmata.session import sized_broadcast
 
-# Words whose token ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 300_000
-
 
 class Slots(NamedTuple):
     """Where documents of one length go: ranks from ``first_rank`` up to ``end_rank`` fill
@@ -142,43 +140,20 @@ def pack(pieces: DataFrame, length_column: str, capacity: int) -> DataFrame:
 def token_pieces(tokenizer_json: str, capacity: int, end_id: int):
     """A column function: text to its token ids in pieces, each little-endian unsigned 32-bit integers.
 
-    ``tokenizer_json`` must describe a tokenizer that never joins text across spaces or line ends, so
-    that each word's ids can be remembered. A null text counts as an empty one. Every text ends with
-    ``end_id`` and so has one piece at least.
+    A null text counts as an empty one. Every text ends with ``end_id`` and so has one piece at least.
     """
 
     @arrow_udf("array<binary>")
     def pieces(texts: pa.Array) -> pa.Array:
-        tokenizer, known = _tokenizer(tokenizer_json)
         out = []
-        for text in texts.to_pylist():
-            words = (text or "").replace("\n", " ").split(" ")
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if new:
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list(dict.fromkeys(words))
-                for word, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(got.ids, dtype="<u4").tobytes()
-            ids = b"".join([known[w] for w in words]) + end_id.to_bytes(4, "little")
+        for ids in word_encoder(tokenizer_json).encode_batch(texts.to_pylist()):
+            ids += end_id.to_bytes(4, "little")
             out.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
         return pa.array(out, pa.list_(pa.binary()))
 
     return pieces
 
 
-_TOKENIZERS: dict = {}
-
-
-def _tokenizer(tokenizer_json: str):
-    from tokenizers import Tokenizer
-
-    if tokenizer_json not in _TOKENIZERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores
-        _TOKENIZERS[tokenizer_json] = Tokenizer.from_str(tokenizer_json), {}
-    return _TOKENIZERS[tokenizer_json]
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = True):
     """Tokenize ``docs.text``, cut documents longer than ``capacity`` and pack all pieces.
 

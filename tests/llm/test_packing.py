@@ -89,7 +89,15 @@ def check_layout(rows, capacity):
 def test_tables_are_packed_tightly(spark, request, which):
     data_dir = request.getfixturevalue(which)
     rows = packed_documents(spark, data_dir).collect()
-    assert len({(r.doc_id, r.piece) for r in rows}) <= len(rows)
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    expected = {}
+    for doc in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect():
+        ids = np.array(tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [1], dtype="<u4")
+        for start in range(0, len(ids), 4096):
+            part = ids[start : start + 4096].tobytes()
+            expected[doc.doc_id, start // 4096] = (start, len(part) // 4, zlib.crc32(part))
+    assert len(rows) == len(expected)
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == expected
     used = check_layout(rows, 4096)
     assert used <= 1.02 * -(-sum(r.length for r in rows) // 4096) + 1
 
