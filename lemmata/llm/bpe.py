@@ -26,9 +26,9 @@ from tokenizers import Tokenizer
 from lemmata.llm.tables import read_documents
 
 # Words whose encoding a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Texts are handled in groups of about this many characters, whose new words are learnt together.
-GROUP_CHARACTERS = 2_000_000
+GROUP_CHARACTERS = 1_000_000
 # Words for which normalizing means lower-casing: printable ASCII, and also letters of western languages.
 _PLAIN = re.compile(r"[!-~]*")
 _LATIN = re.compile(r"[!-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0134-\u017E]*")
@@ -104,10 +104,11 @@ class WordEncoder:
     """Encodes texts as the tokenizer described by ``tokenizer_json`` does, a word at a time.
 
     The tokenizer must be a BPE model that drops white space and never joins text across it. ``encode``
-    gives little-endian unsigned 32-bit ids, ``decode`` the text that decoding them gives.
+    gives little-endian unsigned 32-bit ids, ``decode`` the text that decoding them gives. Without ``guess``
+    all words are merged step by step, which is quicker where most words are rare ones that a guess gets wrong.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, guess: bool = True):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         kinds = [p["type"] for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
@@ -121,6 +122,7 @@ class WordEncoder:
         self._end = model["end_of_word_suffix"] or ""
         self._vocabulary = model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        self._guessing = guess
         self._table = MergeTable(self._vocabulary, merges)
         self._model = self._library.model
         self._guessed = {t: i for t, i in self._vocabulary.items() if self._table.sound[i]}
@@ -164,6 +166,9 @@ class WordEncoder:
         return [token.id for token in self._model.tokenize(part)]
 
     def _learn_parts(self, parts: list[str]) -> None:
+        if not self._guessing:
+            self._pieces.update({p: _packed(self._merged(p)) for p in parts})
+            return
         guesses = [self._guess(p) for p in parts]
         counts = np.fromiter(map(len, guesses), np.int64, len(guesses))
         ids = np.fromiter(chain.from_iterable(guesses), np.int64, counts.sum())
@@ -213,15 +218,16 @@ class WordEncoder:
             yield b"".join(map(known.__getitem__, words))
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], WordEncoder] = {}
 
 
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, guess: bool = True) -> WordEncoder:
     """This process's encoder for a tokenizer, with what it remembers."""
-    if tokenizer_json not in _ENCODERS:
+    key = tokenizer_json, guess
+    if key not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores
-        _ENCODERS[tokenizer_json] = WordEncoder(tokenizer_json)
-    return _ENCODERS[tokenizer_json]
+        _ENCODERS[key] = WordEncoder(*key)
+    return _ENCODERS[key]
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:

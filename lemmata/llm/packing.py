@@ -146,7 +146,7 @@ def token_pieces(tokenizer_json: str, capacity: int, end_id: int):
     @arrow_udf("array<binary>")
     def pieces(texts: pa.Array) -> pa.Array:
         out = []
-        for ids in word_encoder(tokenizer_json).encode_batch(texts.to_pylist()):
+        for ids in word_encoder(tokenizer_json, guess=False).encode_batch(texts.to_pylist()):
             ids += end_id.to_bytes(4, "little")
             out.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
         return pa.array(out, pa.list_(pa.binary()))
