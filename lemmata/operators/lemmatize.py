@@ -50,18 +50,22 @@ def current_records(
     return records.groupBy(*keys).agg(w.alias("_w")).select(*keys, *[F.col("_w")[c].alias(c) for c in others])
 
 
-def annotate_language(df: DataFrame, lexicon: Lexicon, lang: str = "lang") -> DataFrame:
-    """Add ``_model``, ``_model_lang`` and ``_has_lex`` (a lexicon exists for the pair)."""
+def annotate_language(df: DataFrame, lexicon: Lexicon, lang: str = "lang", at: str | None = None) -> DataFrame:
+    """Add ``_model``, ``_model_lang`` and ``_has_lex`` (a lexicon exists for the pair, at time ``at`` if given)."""
     out = df.withColumn("_model", resolve_model(lang)).withColumn("_model_lang", resolve_model_lang(lang))
     pairs = lexicon.pairs()
-    out = out.join(pairs, (out["_model"] == pairs["_lp_model"]) & (out["_model_lang"] == pairs["_lp_lang"]), "left")
-    return out.withColumn("_has_lex", F.col("_lp_model").isNotNull()).drop("_lp_model", "_lp_lang")
+    same = (out["_model"] == pairs["_lp_model"]) & (out["_model_lang"] == pairs["_lp_lang"])
+    if at is not None:
+        same &= out[at] >= pairs["_lp_since"]
+    out = out.join(pairs, same, "left")
+    return out.withColumn("_has_lex", F.col("_lp_model").isNotNull()).drop(*pairs.columns)
 
 
-def lookup(tokens: DataFrame, lexicon: Lexicon, token: str = "token") -> DataFrame:
+def lookup(tokens: DataFrame, lexicon: Lexicon, token: str = "token", at: str | None = None) -> DataFrame:
     """Add ``lemma`` (the lexicon's lemma, else the token) and ``known`` to token rows.
 
-    ``tokens`` must carry ``_model`` and ``_model_lang``. Matching is exact.
+    ``tokens`` must carry ``_model`` and ``_model_lang``. Matching is exact. With ``at``, the lexicon is a
+    :class:`~lemmata.sources.lexicon.LexiconHistory` and each row takes the lemma in force at that time.
     """
     side = lexicon.join_side()
     cond = (
@@ -69,10 +73,12 @@ def lookup(tokens: DataFrame, lexicon: Lexicon, token: str = "token") -> DataFra
         & (tokens["_model_lang"] == side["_lx_lang"])
         & (tokens[token] == side["_lx_form"])
     )
+    if at is not None:
+        cond &= (tokens[at] >= side["_lx_since"]) & (side["_lx_until"].isNull() | (tokens[at] < side["_lx_until"]))
     joined = tokens.join(side, cond, "left")
     return joined.withColumn("lemma", F.coalesce(F.col("_lx_lemma"), F.col(token))).withColumn(
         "known", F.col("_lx_form").isNotNull()
-    ).drop("_lx_model", "_lx_lang", "_lx_form", "_lx_lemma")
+    ).drop(*side.columns)
 
 
 def token_rows(
@@ -121,7 +127,8 @@ def lemmatize_rows(
     text: str = "text",
     lang: str = "lang",
     carry: Sequence[str] = (),
-    plain: bool = False,
+    at: str | None = None,
+    unknown_error: bool = True,
 ) -> DataFrame:
     """Lemmatize each row of ``df`` (unique on ``keys``); one output row per input row.
 
@@ -134,9 +141,9 @@ def lemmatize_rows(
     * otherwise the lemmas joined by single spaces, stripped of U+0000-U+0020
       at both ends; a text without tokens gives ''.
 
-    With ``plain``, every text is tokenized and looked up whatever its
-    language (a missing lexicon just matches nothing), null text counts as
-    empty, and no error is reported.
+    Without ``unknown_error``, a text whose language has no lexicon is tokenized and
+    keeps its tokens. With ``at``, one of ``keys`` or ``carry``, the lexicon is a
+    :class:`~lemmata.sources.lexicon.LexiconHistory`, used as it stood at that time.
 
     Rows are exploded into token rows and regrouped on ``keys``; the text
     itself is not copied onto token rows, only onto the single row of a text
@@ -144,13 +151,10 @@ def lemmatize_rows(
     """
     carried = [c for c in carry if c not in keys and c != lang]
     lang_cols = [] if lang in keys else [lang]
-    ann = annotate_language(df, lexicon, lang)
+    ann = annotate_language(df, lexicon, lang, at)
     lang_c, text_c = F.col(lang), F.col(text)
-    if plain:
-        text_c = F.coalesce(text_c, F.lit(""))
-        tokenized = F.lit(True)
-    else:
-        tokenized = lang_c.isNotNull() & F.col("_has_lex") & text_c.isNotNull()
+    served = F.col("_has_lex") if unknown_error else F.lit(True)
+    tokenized = lang_c.isNotNull() & served & text_c.isNotNull()
     exploded = ann.select(
         *keys,
         *carried,
@@ -158,11 +162,11 @@ def lemmatize_rows(
         "_model",
         "_model_lang",
         F.coalesce(tokenized, F.lit(False)).alias("_tok"),
-        F.when(lang_c.isNull() & F.lit(not plain), text_c).alias("_pass"),
-        (lang_c.isNotNull() & ~F.col("_has_lex") & F.lit(not plain)).alias("_unknown"),
+        F.when(lang_c.isNull(), text_c).alias("_pass"),
+        (lang_c.isNotNull() & ~served).alias("_unknown"),
         F.posexplode_outer(F.when(tokenized, tokenize(text_c))).alias("pos", "token"),
     )
-    looked = lookup(exploded, lexicon)
+    looked = lookup(exploded, lexicon, at=at)
     grouped = looked.groupBy(*keys, *carried, *lang_cols, "_model_lang", "_tok", "_unknown").agg(
         F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "lemma")))).alias("_pl"),
         F.max("_pass").alias("_pass"),

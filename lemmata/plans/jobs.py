@@ -7,6 +7,7 @@ declared schema and writes Parquet, so a job can be rerun on the same paths.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lemmata.operators.counts import consolidate_ngram_counts, consolidate_term_counts
 from lemmata.operators.lemmatize import lemmatize_records, lemmatize_rows
@@ -16,12 +17,15 @@ from lemmata.sources.tables import (
     TERM_COUNTS_SCHEMA,
     TEXT_RECORDS_SCHEMA,
     read_parquet,
+    read_text_files,
+    read_texts,
 )
 
 __all__ = [
     "install_lexicon",
     "refresh_lexicon",
     "lemmatize_text_records_job",
+    "lemmatize_delivered_files",
     "consolidate_term_counts_job",
     "consolidate_ngram_counts_job",
     "write_table",
@@ -73,10 +77,25 @@ def consolidate_ngram_counts_job(
     return spark.read.parquet(output_path)
 
 
-def lemmatize_keyed_texts(df: DataFrame, lexicon: Lexicon, keys: list[str], text: str = "text",
-                          lang: str = "lang") -> DataFrame:
-    """Lemmatize any keyed text table (unique on ``keys``), keeping the keys."""
-    return lemmatize_rows(df, lexicon, keys=keys, text=text, lang=lang).drop("model_lang", "lemmas")
+def lemmatize_delivered_files(
+    spark: SparkSession, text_folder: str, json_folder: str, lexicon: Lexicon, output_path: str
+) -> DataFrame:
+    """Lemmatize texts that come as one file each or as JSON lines, and write the results as files.
+
+    A text file is named ``<doc_id>.<hexadecimal UTF-8 bytes of its language>.txt``, in any sub-folder; JSON lines
+    have doc_id, lang and text. Returns doc_id, format ('text' or 'json'), lang, text and lemmatized. A text whose
+    language has no lexicon keeps its tokens.
+    """
+    name = F.regexp_extract("path", r"(\d+)\.([0-9A-Fa-f]*)\.txt$", 1)
+    code = F.regexp_extract("path", r"(\d+)\.([0-9A-Fa-f]*)\.txt$", 2)
+    files = read_text_files(spark, text_folder, {"recursiveFileLookup": "true"}).select(
+        name.cast("long").alias("doc_id"), F.lit("text").alias("format"), F.unhex(code).cast("string").alias("lang"), "text"
+    )
+    lines = read_texts(spark, json_folder, "json", schema="doc_id long, lang string, text string")
+    texts = files.unionByName(lines.withColumn("format", F.lit("json"))).repartition("doc_id")
+    found = lemmatize_rows(texts, lexicon, keys=["doc_id"], unknown_error=False).select("doc_id", "lemmatized")
+    write_table(texts.join(found, "doc_id"), output_path)
+    return spark.read.parquet(output_path).select("doc_id", "format", "lang", "text", "lemmatized")
 
 
 def serve_requests_job(

@@ -25,7 +25,7 @@ from lemmata.operators.lemmatize import (
 from lemmata.operators.numbering import number_within_groups
 from lemmata.plans import jobs
 from lemmata.session import tune_session, work_path
-from lemmata.sources.lexicon import Lexicon, installed_lexicon
+from lemmata.sources.lexicon import Lexicon, LexiconHistory, installed_lexicon, lexicon_history
 from lemmata.sources.tables import read_table, table_path
 
 ROW_COLUMNS = ["batch_id", "line_key", "submitted_at"]
@@ -103,6 +103,14 @@ def lemmatize_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.lemmatize_text_records_job(spark, table_path(data_dir, "text_records"), root, out)
 
 
+def lemmatize_as_of_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submitted text, earlier versions included, lemmatized with the lexicon as it stood on arrival."""
+    history = LexiconHistory(lexicon_history(read_table(spark, data_dir, "lexicon_imports")), materialize=True)
+    rows = with_row_id(_records(spark, data_dir))
+    out = lemmatize_rows(rows, history, keys=["_rid"], carry=ROW_COLUMNS, at="submitted_at")
+    return out.select(*ROW_COLUMNS, "lemmatized", "error")
+
+
 def lemmatize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines of each batch renumbered 0..n-1 in ascending key order."""
     lem = _current_lemmatized(spark, data_dir)

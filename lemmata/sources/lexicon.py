@@ -7,7 +7,7 @@ lookup for some languages reads only their folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,18 @@ def refreshed_lexicon(imports: DataFrame) -> DataFrame:
     )
 
 
+def lexicon_history(imports: DataFrame) -> DataFrame:
+    """Every lemma that merged deliveries gave a form, with the time from which (``since``) and before which
+    (``until``, null for the latest) it was in force.
+
+    At any time t the rows in force are the table that :func:`refreshed_lexicon` gives for the lines imported
+    at or before t. A form has as many rows as it has delivery times.
+    """
+    key = ["model", "lang", "form"]
+    delivered = usable_pairs(imports).groupBy(*key, F.col("imported_at").alias("since")).agg(F.min("lemma").alias("lemma"))
+    return delivered.withColumn("until", F.lead("since").over(Window.partitionBy(*key).orderBy("since")))
+
+
 def _refresh_order(updated_at: str = "imported_at"):
     """Sort key whose minimum is the winning delivery of a form."""
     return F.struct(
@@ -91,8 +103,10 @@ class Lexicon:
     is derived in-plan is computed once rather than once per use.
     """
 
+    columns = LEXICON_COLUMNS
+
     def __init__(self, table: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = False):
-        table = table.select(*LEXICON_COLUMNS)
+        table = table.select(*self.columns)
         if materialize:
             # A lexicon derived by an expensive plan is written once to the
             # shared checkpoint folder; its size checks and the join then read it.
@@ -118,22 +132,31 @@ class Lexicon:
 
     def join_side(self) -> DataFrame:
         """The lexicon as the build side of a lookup join."""
-        side = self.table.select(
-            F.col("model").alias("_lx_model"),
-            F.col("lang").alias("_lx_lang"),
-            F.col("form").alias("_lx_form"),
-            F.col("lemma").alias("_lx_lemma"),
-        )
+        side = self.table.select(*[F.col(c).alias(f"_lx_{c}") for c in self.columns])
         return F.broadcast(side) if self.is_small() else side
 
+    def _pairs(self) -> DataFrame:
+        return self.table.select(F.col("model").alias("_lp_model"), F.col("lang").alias("_lp_lang")).distinct()
+
     def pairs(self) -> DataFrame:
         """The (model, lang) pairs that have at least one row, for language checks."""
-        pairs = self.table.select(F.col("model").alias("_lp_model"), F.col("lang").alias("_lp_lang")).distinct()
+        pairs = self._pairs()
         if self._pairs_small is None:
             self._pairs_small = fits_broadcast(pairs, self.max_broadcast_rows)
         return F.broadcast(pairs) if self._pairs_small else pairs
 
 
+class LexiconHistory(Lexicon):
+    """All versions of a lexicon (see :func:`lexicon_history`), for lookups as of a row's own time."""
+
+    columns = [*LEXICON_COLUMNS, "since", "until"]
+
+    def _pairs(self) -> DataFrame:
+        return self.table.groupBy(F.col("model").alias("_lp_model"), F.col("lang").alias("_lp_lang")).agg(
+            F.min("since").alias("_lp_since")
+        )
+
+
 def _with_empty_lang(stored: DataFrame) -> DataFrame:
     """Partition folders keep an empty language as null; stored lexicons have no other null languages."""
     return stored.withColumn("lang", F.coalesce("lang", F.lit("")))

@@ -108,6 +108,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+# A task reads about this many files or bytes of a folder of small files.
+FILES_PER_TASK = 500
+BYTES_PER_TASK = 64 * 1024 * 1024
+
+
+def read_text_files(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Every file under ``path`` as one row: ``path`` (URL-encoded) and ``text``, byte for byte as UTF-8.
+
+    Spark's scans skip files without a byte. The listing that the scan is planned from has them too, so the
+    texts are joined to it and an empty file gives ''. The listing stays in the JVM. Spark plans a task for every
+    few small files; these are put together, so that a folder of millions doesn't drown in tasks.
+    """
+    files = spark.read.format("binaryFile").options(**(options or {})).load(path)
+    names = files._jdf.inputFiles()
+    size = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = max(spark.sparkContext.defaultParallelism, len(names) // FILES_PER_TASK + size // BYTES_PER_TASK)
+    functions = spark.sparkContext._jvm.org.apache.spark.sql.functions
+    listed = DataFrame(
+        spark.range(1)._jdf.select(spark.sparkContext._jvm.PythonUtils.toSeq([functions.explode(functions.lit(names)).alias("path")])), spark
+    )
+    # Local paths are spelled with one slash or with three.
+    one_slash = F.regexp_replace("path", "^file:/+", "file:/").alias("path")
+    texts = files.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("text"))
+    found = listed.select(one_slash).join(texts.coalesce(tasks).select(one_slash, "text"), "path", "left")
+    return found.select("path", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def read_texts(
     spark: SparkSession,
     path: str,
@@ -127,20 +154,14 @@ def read_texts(
     reads nothing else. When the files carry no language column, pass
     ``lang=None`` and a fixed ``language`` for every row.
 
-    Plain text files (``fmt="text"``) are read whole, one row per file, keyed
-    by the file's path in a ``path`` column, with the fixed ``language``.
-    Lines of a text file have no stable key of their own, so texts that must
-    be addressed line by line belong in a structured format with a key column.
-    Spark's file scans skip zero-byte files, so an empty file gives no row.
+    Plain text files (``fmt="text"``) are read whole by :func:`read_text_files`, one
+    row per file, keyed by ``path``, with the fixed ``language``. Lines of a text
+    file have no stable key of their own, so texts that must be addressed line by
+    line belong in a structured format with a key column.
     """
     reader = spark.read.options(**(options or {}))
     if fmt == "text":
-        df = reader.text(path, wholetext=True)
-        return df.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.lit(language).cast("string").alias("lang"),
-            F.col("value").alias("text"),
-        )
+        return read_text_files(spark, path, options).select("path", F.lit(language).cast("string").alias("lang"), "text")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.format(fmt).load(path)

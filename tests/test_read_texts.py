@@ -51,9 +51,10 @@ def test_whole_text_files_are_keyed_by_path_and_lemmatized(spark, tmp_path):
     df = read_texts(spark, str(folder), "text", language="de")
     assert df.columns == ["path", "lang", "text"]
     out = lemmatize_rows(df, _lexicon(spark), keys=["path"])
-    # Spark's file scans skip the zero-byte d.txt; every other file gives one row.
     got = {os.path.basename(r.path): (r.lemmatized, r.error) for r in out.collect()}
-    assert got == {"a.txt": ("Die Hund bellen .", None), "b.txt": ("", None), "c.txt": ("( Hund )", None)}
+    assert got == {"a.txt": ("Die Hund bellen .", None), "b.txt": ("", None), "c.txt": ("( Hund )", None), "d.txt": ("", None)}
+    texts = {os.path.basename(r.path): r.text for r in df.collect()}
+    assert texts == {p.name: p.read_text() for p in folder.iterdir()}
 
 
 def test_fixed_language_for_files_without_a_language_column(spark, tmp_path):
