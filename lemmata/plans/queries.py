@@ -233,6 +233,14 @@ def request_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries(read_table(tune_session(spark), data_dir, "lemma_requests"))
 
 
+def request_latency_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that requests of each route waited for the run that served them."""
+    from lemmata.operators.requests import request_latency
+
+    tune_session(spark)
+    return request_latency(read_table(spark, data_dir, "lemma_requests"), read_table(spark, data_dir, "served_requests"))
+
+
 def daily_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and parsed items per UTC day, route and model language."""
     from lemmata.operators.requests import daily_request_volume as volume

@@ -43,6 +43,14 @@ LEMMA_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+SERVED_REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("serving_batch", T.LongType()),
+        T.StructField("served_at", T.TimestampType()),
+    ]
+)
+
 TERM_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -87,6 +95,7 @@ SCHEMAS = {
     "text_records": TEXT_RECORDS_SCHEMA,
     "lexicon_imports": LEXICON_IMPORTS_SCHEMA,
     "lemma_requests": LEMMA_REQUESTS_SCHEMA,
+    "served_requests": SERVED_REQUESTS_SCHEMA,
     "term_counts": TERM_COUNTS_SCHEMA,
     "ngram_counts": NGRAM_COUNTS_SCHEMA,
     "documents": DOCUMENTS_SCHEMA,

@@ -76,11 +76,11 @@ def lemmatized(text: str | None, lang: str | None, lexicon: dict[tuple, dict[str
 
 
 def current(records: Iterable[dict]) -> list[dict]:
-    """The latest version of each keyed line; of equally late ones the smallest text, null last."""
+    """The latest version of each keyed line; of equally late ones the smallest text, null last, then language, null first."""
     best: dict[tuple, dict] = {}
 
     def order(r: dict) -> tuple:
-        return -r["submitted_at"], r["text"] is None, r["text"] or ""
+        return -r["submitted_at"], r["text"] is None, r["text"] or "", r["lang"] is not None, r["lang"] or ""
 
     for r in records:
         key = r["batch_id"], r["line_key"]
