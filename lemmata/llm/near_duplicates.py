@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -18,50 +19,49 @@ from lemmata.llm.tables import materialize, read_documents
 from lemmata.session import fits_broadcast, sized_broadcast
 
 PARTS = [f"bits{i}" for i in range(SKETCH_WORDS)]
-SIGNED = f"struct<n_shingles:bigint,sketch:struct<{','.join(f'{p}:bigint' for p in PARTS)}>,keys:array<bigint>>"
+SIGNED = f"struct<n_shingles:bigint,sketch:struct<{','.join(f'{p}:bigint' for p in PARTS)}>>"
 
 # Rounds that link each document with the likeliest hub of its buckets before pairs are compared.
 STAR_ROUNDS = 3
 # Pairs to compare for each document of a bucket beyond which its key is replaced by more telling ones.
 # To compare two sketches takes some ten nanoseconds, and to find a document's finer keys some ten microseconds.
 COSTLY_PAIRS = 1000
+# Costly keys that are sent to every executor at once; more are handled in blocks.
+BROADCAST_KEYS = 1_000_000
 # Sketches up to this number (about 10 MB) are sent to every executor rather than shuffled with the pairs.
 BROADCAST_SKETCHES = 100_000
 
 
-def _sign(size: int, percent: int):
+def _sign(size: int):
+    """A column function: the number of a text's shingles and their sketch."""
+
     @arrow_udf(SIGNED)
     def sign(texts: pa.Array) -> pa.Array:
         bits = pa.struct([(p, pa.int64()) for p in PARTS])
-        kind = pa.struct([("n_shingles", pa.int64()), ("sketch", bits), ("keys", pa.list_(pa.int64()))])
+        kind = pa.struct([("n_shingles", pa.int64()), ("sketch", bits)])
         out = []
         for _, sets in all_sets(texts, size):
-            of, keys = signatures(sets, percent)
-            order = np.argsort(of, kind="stable")
-            ends = np.searchsorted(of[order], np.arange(len(sets.sizes) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))
             sketch = pa.StructArray.from_arrays([pa.array(x) for x in sketches(sets).view(np.int64).T.copy()], fields=list(bits))
-            out.append(pa.StructArray.from_arrays([pa.array(sets.sizes, pa.int64()), sketch, lists], fields=list(kind)))
+            out.append(pa.StructArray.from_arrays([pa.array(sets.sizes, pa.int64()), sketch], fields=list(kind)))
         return pa.concat_arrays(out) if out else pa.array([], kind)
 
     return sign
 
 
-def _refine(size: int, percent: int):
-    """A column function: the keys that take the place of a text's costly ones."""
+def _keys(size: int, percent: int, costly: Broadcast | None = None):
+    """A column function: a text's keys, or those that take the place of its costly ones."""
 
     @arrow_udf("array<bigint>")
-    def refine(texts: pa.Array, costly: pa.Array) -> pa.Array:
-        known = np.unique(costly.flatten().to_numpy().view(np.uint64))
+    def keys_of(texts: pa.Array) -> pa.Array:
         out = []
         for _, sets in all_sets(texts, size):
-            of, keys = signatures(sets, percent, known)
+            of, keys = signatures(sets, percent, None if costly is None else costly.value)
             order = np.argsort(of, kind="stable")
             ends = np.searchsorted(of[order], np.arange(len(sets.sizes) + 1))
             out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64))))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
-    return refine
+    return keys_of
 
 
 def _least_difference(a: str, b: str) -> Column:
@@ -107,11 +107,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     docs = docs.drop("n_shingles", "group")
     node = F.xxhash64("text")
     signed = materialize(
-        docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), node.alias("node"), _sign(size, percent)("text").alias("s"))
+        docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), node.alias("node"), _sign(size)("text").alias("s"))
         .select("row", "node", "s.*"),
         "signatures",
     )
-    keyed = signed.select("node", F.explode("keys").alias("key"))
+
+    def keyed_by(keys) -> DataFrame:
+        return docs.select(node.alias("node"), F.explode(keys("text")).alias("key"))
+
+    # A document has hundreds of keys, most of them its own. They are computed twice rather than stored.
+    keyed = keyed_by(_keys(size, percent))
     shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     shared = sized_broadcast(materialize(shared.select("key"), "shared-keys"))
     buckets = materialize(keyed.join(shared, "key", "left_semi").distinct(), "buckets")
@@ -168,12 +173,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     # Many documents share a bucket without being similar where they have a passage in common.
     open_buckets = materialize(mixed(placed), "open-buckets")
     is_costly = F.col("pairs") > COSTLY_PAIRS * F.col("n")
-    costly = placed.join(open_buckets.where(is_costly), "key").groupBy("node", "root").agg(F.collect_list("key").alias("costly"))
-    costly = materialize(costly, "costly")
-    refined = costly.join(texts_of(costly.select("node")), "node").select(
-        "node", "root", F.explode(_refine(size, percent)("text", "costly")).alias("key")
-    )
-    refined = materialize(refined.distinct(), "refined")
+    costly = open_buckets.where(is_costly).select("key")
+    blocks = -(-costly.count() // BROADCAST_KEYS)
+    refined = placed.select("node", "key").limit(0)
+    for block in range(blocks):
+        own = costly.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block).toPandas()["key"].to_numpy(np.int64)
+        known = docs.sparkSession.sparkContext.broadcast(np.sort(own.view(np.uint64)))
+        refined = refined.union(keyed_by(_keys(size, percent, known)))
+    refined = materialize(refined.distinct().join(placed.select("node", "root").distinct(), "node"), "refined")
     rest = unconnected(placed, open_buckets.where(~is_costly)).union(unconnected(refined, mixed(refined)))
     last = verified(rest.distinct(), "rest")
     roots = connected_components(roots.toDF("a", "b").union(last))
@@ -190,11 +197,17 @@ def drop_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) ->
     key = F.xxhash64("doc_id", "text").alias("__doc")
     has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
     found = similar_documents(docs.select("doc_id", "text", key), size, percent).where("group is not null")
+    found = materialize(found.select("doc_id", "__doc", "group"), "groups")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__doc")).alias("best")
-    kept = found.groupBy("group").agg(best).select("best.__doc")
-    one = Window.partitionBy("__doc").orderBy("__doc")
-    chosen = docs.where(has_words).withColumn("__doc", key).join(kept, "__doc").withColumn("__n", F.row_number().over(one))
-    return chosen.where("__n = 1").select(docs.columns).union(docs.where(~has_words))
+    copies = found.groupBy("__doc").agg(F.count(F.lit(1)).alias("__n"))
+    kept = materialize(found.groupBy("group").agg(best).select("best.__doc").join(copies, "__doc"), "kept")
+
+    # Only rows that are repeated meet their copies; where the keys fit a checked broadcast, no other text is shuffled.
+    rows = docs.where(has_words).withColumn("__doc", key)
+    alone, repeated = (rows.join(sized_broadcast(kept.where(n).select("__doc")), "__doc", "left_semi") for n in ("__n = 1", "__n > 1"))
+    first = F.row_number().over(Window.partitionBy("__doc").orderBy("__doc"))
+    repeated = repeated.withColumn("__n", first).where("__n = 1")
+    return alone.select(docs.columns).union(repeated.select(docs.columns)).union(docs.where(~has_words))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
