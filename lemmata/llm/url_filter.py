@@ -127,8 +127,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, least_purity: fl
     learned = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
     return (
         placed.join(judged, ["host", "path"], "left")
-        .withColumn("found", F.explode(F.array(rule)))
-        .withColumns({"rule": F.col("found")["name"], "verdict": F.coalesce(F.col("found")["verdict"], learned)})
+        .withColumn("__rule", F.explode(F.array(rule)))
+        .withColumns({"rule": F.col("__rule")["name"], "verdict": F.coalesce(F.col("__rule")["verdict"], learned)})
         .select(*[c for c in pages.columns if c not in added], *added)
     )
 

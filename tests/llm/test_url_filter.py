@@ -50,3 +50,8 @@ def test_templates_generalize_numbers_and_learn_from_labels(spark):
     rows = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
     assert {r.template for r in rows} == {"/good/*/page", "/bad/*/page"}
     assert {(r.template, r.verdict) for r in rows if r.rule is None} == {("/good/*/page", "allow"), ("/bad/*/page", "block")}
+
+
+def test_columns_of_the_caller_stay(spark):
+    pages = spark.createDataFrame([(1, "https://a.org/x", "mine")], "page_id int, url string, found string")
+    assert judge_urls(pages).first().found == "mine"
