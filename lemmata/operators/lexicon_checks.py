@@ -58,7 +58,7 @@ def lexicon_audit(imports: DataFrame) -> DataFrame:
         .when(form == "", "empty_form")
         .when(lemma.isNull(), "null_lemma")
         .when(lemma == "", "empty_lemma")
-        .when(form.rlike(f"^{ASCII_SPACE}|{ASCII_SPACE}$"), "padded_form")
+        .when(form.rlike(f"^{ASCII_SPACE}|{ASCII_SPACE}\\z"), "padded_form")
         .when(~nfc, "not_nfc")
         .when(mismatch, "model_mismatch")
         .when(F.col("import_id") > F.col("_first_id"), "repeated")

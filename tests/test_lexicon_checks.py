@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
+from lemmata.operators.lexicon_checks import lexicon_audit
 from lemmata.plans import queries as q
 from lemmata.plans import reference_sql as ref
+from lemmata.sources.tables import LEXICON_IMPORTS_SCHEMA
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -27,3 +31,13 @@ def test_query_matches_reference_sql(spark, sf_dir, odd_dir, name, query, sql, w
     actual = query(spark, data_dir)
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected)
+
+
+def test_only_ascii_white_space_pads_a_form(spark):
+    # Made-up deliveries; U+0085 is a line end for some regular expressions, but not ASCII white space.
+    rows = [(1, "ab "), (2, "ab \u0085"), (3, " ab"), (4, "ab")]
+    imports = spark.createDataFrame(
+        [(i, "lemma", "de", form, "x", "file", datetime.datetime(2026, 1, 1)) for i, form in rows], LEXICON_IMPORTS_SCHEMA
+    )
+    flagged = {r.import_id for r in lexicon_audit(imports).where("reason = 'padded_form'").collect()}
+    assert flagged == {1, 3}
