@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from lemmata.llm.components import connected_components
-from lemmata.llm.shingle_sets import SKETCH_WORDS, all_sets, signatures, sketches
+from lemmata.llm.shingle_sets import SKETCH_WORDS, all_sets, signatures, sketch_difference, sketches, whole_sketches
 from lemmata.llm.tables import materialize, read_documents
 from lemmata.session import fits_broadcast, sized_broadcast
 
 PARTS = [f"bits{i}" for i in range(SKETCH_WORDS)]
-SIGNED = f"struct<n_shingles:bigint,sketch:struct<{','.join(f'{p}:bigint' for p in PARTS)}>>"
+SIGNED = f"struct<n_shingles:bigint,sketch:struct<{','.join(f'{p}:bigint' for p in PARTS)}>,whole:binary>"
 
 # Rounds that link each document with the likeliest hub of its buckets before pairs are compared.
 STAR_ROUNDS = 3
@@ -33,16 +33,17 @@ BROADCAST_SKETCHES = 100_000
 
 
 def _sign(size: int):
-    """A column function: the number of a text's shingles and their sketch."""
+    """A column function: the number of a text's shingles, their sketch and their whole sketch."""
 
     @arrow_udf(SIGNED)
     def sign(texts: pa.Array) -> pa.Array:
         bits = pa.struct([(p, pa.int64()) for p in PARTS])
-        kind = pa.struct([("n_shingles", pa.int64()), ("sketch", bits)])
+        kind = pa.struct([("n_shingles", pa.int64()), ("sketch", bits), ("whole", pa.binary())])
         out = []
         for _, sets in all_sets(texts, size):
             sketch = pa.StructArray.from_arrays([pa.array(x) for x in sketches(sets).view(np.int64).T.copy()], fields=list(bits))
-            out.append(pa.StructArray.from_arrays([pa.array(sets.sizes, pa.int64()), sketch], fields=list(kind)))
+            parts = [pa.array(sets.sizes, pa.int64()), sketch, whole_sketches(sets)]
+            out.append(pa.StructArray.from_arrays(parts, fields=list(kind)))
         return pa.concat_arrays(out) if out else pa.array([], kind)
 
     return sign
@@ -76,6 +77,20 @@ def _may_link(percent: int, a: str = "_a", b: str = "_b") -> Column:
     return (100 + percent) * _least_difference(f"sketch{a}", f"sketch{b}") <= most
 
 
+def _near(percent: int):
+    """A column function: whether two whole sketches allow their texts, with so many shingles in all, to be similar."""
+
+    @arrow_udf("boolean")
+    def near(a: pa.Array, b: pa.Array, shingles: pa.Array) -> pa.Array:
+        out = []
+        for x, y, both in zip(a, b, shingles.to_pylist(), strict=True):
+            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+            out.append((100 + percent) * sketch_difference(x, y) <= (100 - percent) * both)
+        return pa.array(out, pa.bool_())
+
+    return near
+
+
 def _linked(size: int, percent: int):
     """A column function: whether two texts are similar."""
 
@@ -120,9 +135,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     shared = sized_broadcast(materialize(shared.select("key"), "shared-keys"))
     buckets = materialize(keyed.join(shared, "key", "left_semi").distinct(), "buckets")
-    marks = materialize(
-        signed.join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "n_shingles", "sketch"), "sketches"
-    )
+    marks = signed.drop("row").join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    marks = materialize(marks, "sketches")
+    wholes = marks.select("node", "n_shingles", "whole")
+    marks = marks.drop("whole")
     if fits_broadcast(marks, BROADCAST_SKETCHES):
         marks = F.broadcast(marks)
 
@@ -132,7 +148,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return docs.select(node.alias("node"), "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = materialize(pairs, name)
+        # The short sketches of long texts are full and rule out little. Texts only follow where whole ones match too.
+        pairs = pairs.join(wholes.toDF("a", "n_a", "whole_a"), "a").join(wholes.toDF("b", "n_b", "whole_b"), "b")
+        pairs = materialize(pairs.where(_near(percent)("whole_a", "whole_b", F.col("n_a") + F.col("n_b"))).select("a", "b"), name)
         texts = texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return materialize(both.where(_linked(size, percent)("text_a", "text_b")).select("a", "b"), f"{name}-linked")
@@ -185,7 +203,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     last = verified(rest.distinct(), "rest")
     roots = connected_components(roots.toDF("a", "b").union(last))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("group")
-    return signed.join(roots, "node", "left").select("row.*", "n_shingles", group)
+    return signed.select("row", "node", "n_shingles").join(roots, "node", "left").select("row.*", "n_shingles", group)
 
 
 def drop_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

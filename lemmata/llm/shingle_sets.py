@@ -140,6 +140,26 @@ def sketches(sets: Sets) -> np.ndarray:
     return out
 
 
+def whole_sketches(sets: Sets) -> pa.Array:
+    """Sketches as above, but each with at least two bits for each shingle, as binary values.
+
+    Even sets of many thousand shingles can be told apart by them. Their lengths are powers of two.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(sets.sizes, 32) / 32)).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(words)])
+    out = np.zeros(first[-1], np.uint64)
+    bit = mix(sets.shingle + np.uint64(23)) % (64 * words[sets.text]).astype(np.uint64)
+    np.bitwise_xor.at(out, first[sets.text] + (bit // np.uint64(64)).astype(np.int64), np.uint64(1) << (bit % np.uint64(64)))
+    return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(8 * first), pa.py_buffer(out)]).cast(pa.binary())
+
+
+def sketch_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """The bits in which two whole sketches differ, the longer one folded to the length of the other."""
+    length = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, length)) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def all_sets(texts: pa.Array, size: int):
     """The sets of a column, some texts at a time, with the number of the first."""
     for words in hashed_words(texts, SPACED):

@@ -12,7 +12,7 @@ import pytest
 from lemmata.llm import near_duplicates
 from lemmata.llm.components import connected_components
 from lemmata.llm.near_duplicates import document_groups, similar_documents
-from lemmata.llm.shingle_sets import all_sets, signatures, sketches
+from lemmata.llm.shingle_sets import all_sets, signatures, sketch_difference, sketches, whole_sketches
 
 
 def shingles(text, size):
@@ -125,3 +125,17 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([*zip(ids, ids[1:]), (900, 901), (901, 900), (5, 5)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
     assert got == {**{i: 0 for i in range(300)}, 900: 900, 901: 900}
+
+
+def test_whole_sketches_never_overrate_a_difference_and_tell_long_texts_apart():
+    words = [f"w{i}" for i in range(9000)]
+    changed = words[:4000] + ["x"] + words[4001:]
+    texts = [" ".join(w) for w in (words, changed, words[:7000], [f"v{i}" for i in range(9000)], ["one"], [])]
+    ((_, sets),) = all_sets(pa.array(texts), 5)
+    found = [np.frombuffer(s.as_buffer(), np.uint64) for s in whole_sketches(sets)]
+    own = [set(sets.shingle[a:b].tolist()) for a, b in zip(sets.starts[:-1], sets.starts[1:], strict=True)]
+    for a in range(len(texts)):
+        for b in range(len(texts)):
+            assert sketch_difference(found[a], found[b]) <= len(own[a] ^ own[b])
+    assert sketch_difference(found[0], found[1]) > 0
+    assert sketch_difference(found[0], found[3]) > 9000 // 2
