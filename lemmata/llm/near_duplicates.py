@@ -127,12 +127,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         "signatures",
     )
 
+    texts = docs.select(node.alias("node"), "text")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        # Where the nodes' numbers fit a checked broadcast, only their texts are shuffled.
+        nodes = sized_broadcast(nodes.distinct())
+        return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+    repeated = materialize(signed.groupBy("node").count().where("count > 1").select("node"), "repeated")
+    different = texts.join(sized_broadcast(repeated), "node", "left_anti").union(texts_of(repeated))
+
     def keyed_by(keys) -> DataFrame:
-        return docs.select(node.alias("node"), F.explode(keys("text")).alias("key"))
+        return different.select("node", F.explode(keys("text")).alias("key"))
 
     # A document has hundreds of keys, most of them its own. They are computed twice rather than stored.
+    # Each text is there once, so a key's count tells whether texts share it, and no node is shuffled with it.
     keyed = keyed_by(_keys(size, percent))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    shared = keyed.groupBy("key").count().where("count > 1")
     shared = sized_broadcast(materialize(shared.select("key"), "shared-keys"))
     buckets = materialize(keyed.join(shared, "key", "left_semi").distinct(), "buckets")
     marks = signed.drop("row").join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
@@ -142,11 +153,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     if fits_broadcast(marks, BROADCAST_SKETCHES):
         marks = F.broadcast(marks)
 
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        # Where the nodes' numbers fit a checked broadcast, only their texts are shuffled.
-        nodes = sized_broadcast(nodes.distinct())
-        return docs.select(node.alias("node"), "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
-
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         # The short sketches of long texts are full and rule out little. Texts only follow where whole ones match too.
         pairs = pairs.join(wholes.toDF("a", "n_a", "whole_a"), "a").join(wholes.toDF("b", "n_b", "whole_b"), "b")
