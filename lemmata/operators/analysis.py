@@ -35,13 +35,31 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return pre.withColumn(rank, F.row_number().over(final)).where(F.col(rank) <= k).drop("_bucket", "_r")
 
 
+def form_counts(tokens: DataFrame, line: Sequence[str] = LINE, weight: str = "1") -> DataFrame:
+    """Per (model language, lemma): ``n`` occurrences of each token and, under a null token, the lines with the lemma.
+
+    Tokens are counted within their line first. ``weight``, a value of ``line``, multiplies what a line counts.
+    """
+    forms = tokens.groupBy(*line, F.col("model_lang").alias("lang"), "lemma", "token").agg(F.count(F.lit(1)).alias("n"))
+    lemmas = forms.groupBy(*line, "lang", "lemma").agg(F.collect_list(F.struct("token", "n")).alias("forms"))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("token"), F.lit(1).cast("bigint").alias("n")))
+    rows = lemmas.select("lang", "lemma", F.expr(weight).alias("weight"), F.inline(F.concat("forms", itself)))
+    return rows.groupBy("lang", "lemma", "token").agg(F.sum(F.col("n") * F.col("weight")).alias("n"))
+
+
+def frequencies_of_forms(counts: DataFrame) -> DataFrame:
+    """Occurrences, lines and distinct forms per (lang, lemma) from :func:`form_counts`."""
+    is_form = F.col("token").isNotNull()
+    return counts.groupBy("lang", "lemma").agg(
+        F.sum(F.when(is_form, F.col("n"))).alias("occurrences"),
+        F.sum(F.when(~is_form, F.col("n"))).alias("lines"),
+        F.count("token").alias("forms"),
+    )
+
+
 def lemma_frequencies(tokens: DataFrame) -> DataFrame:
     """Occurrences, lines and distinct forms per (model language, lemma)."""
-    return tokens.groupBy(F.col("model_lang").alias("lang"), "lemma").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct(*LINE).alias("lines"),
-        F.count_distinct("token").alias("forms"),
-    )
+    return frequencies_of_forms(form_counts(tokens))
 
 
 def top_lemmas(frequencies: DataFrame, k: int = 20) -> DataFrame:

@@ -443,17 +443,12 @@ def lexicon_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relemmatize_after_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines whose lemmatized text or error changes under the refreshed lexicon."""
-    imports = _imports(spark, data_dir)
-    current = current_records(_records(spark, data_dir))
-    keys = ["batch_id", "line_key"]
-    old = lemmatize_rows(current, Lexicon(installed_lexicon(imports)), keys=keys)
-    new = lemmatize_rows(current, Lexicon(_refreshed(spark, data_dir)), keys=keys)
-    both = old.select(*keys, F.col("lemmatized").alias("old_lemmatized"), F.col("error").alias("old_error")).join(
-        new.select(*keys, F.col("lemmatized").alias("new_lemmatized"), F.col("error").alias("new_error")), keys
-    )
-    same = F.col("old_lemmatized").eqNullSafe(F.col("new_lemmatized")) & F.col("old_error").eqNullSafe(F.col("new_error"))
-    return both.where(~same).select(*keys, "old_lemmatized", "new_lemmatized", "old_error", "new_error")
+    """Lemmatize the lines with the installed lexicon, then update those that the refreshed lexicon changes."""
+    from lemmata.operators.upsert import relemmatize, upsert_lemmatized
+
+    target = work_path(spark, "lemmatized-records")
+    upsert_lemmatized(spark, target, _records(spark, data_dir), _lexicon(spark, data_dir))
+    return relemmatize(spark, target, Lexicon(_refreshed(spark, data_dir), materialize=True))
 
 
 def text_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,13 +570,15 @@ def stream_lemmatize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lemma_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lemma counts per language over the streamed keyed lines, latest versions only."""
-    from lemmata.operators import analysis
-    from lemmata.streaming.streams import current_lines_table
+    """Lemma counts per language, kept in a table as lines and their corrections stream in."""
+    from lemmata.streaming.lemma_counts import count_lemmas_stream, lemma_counts
 
-    lines = current_lines_table(spark, _stream_records(spark, data_dir))
-    tokens = token_rows(lines, _lexicon(spark, data_dir), keys=["batch_id", "line_key"])
-    return analysis.lemma_frequencies(tokens)
+    counts = work_path(spark, "lemma-counts")
+    count_lemmas_stream(
+        spark, table_path(data_dir, "text_records"), _installed(spark, data_dir), work_path(spark, "counted-lines"),
+        counts, work_path(spark, "lemma-counts-checkpoint"),
+    )
+    return lemma_counts(spark, counts)
 
 
 def stream_consolidate_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def large_state(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -99,14 +99,7 @@ def lemmatize_records_stream(
     checkpoint_root(large_state(spark))
     stream = read_stream(spark, records_path, TEXT_RECORDS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, epoch: upsert_lemmatized(spark, target, df, lexicon))
-    return _run(writer, checkpoint, available_now)
-
-
-def current_lines_table(spark: SparkSession, target: str) -> DataFrame:
-    """The keyed table's current lines with raw text, for statistics over them."""
-    from lemmata.operators.upsert import LEMMATIZED_TABLE_SCHEMA
-
-    return spark.read.schema(LEMMATIZED_TABLE_SCHEMA).parquet(target)
+    return run_stream(writer, checkpoint, available_now)
 
 
 # --- term counts ------------------------------------------------------------------
@@ -171,7 +164,7 @@ def consolidate_term_counts_stream(
         )
 
     writer = sums.writeStream.outputMode("update").foreachBatch(apply)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 # --- requests -----------------------------------------------------------------------
@@ -226,7 +219,7 @@ def serve_requests_stream(
         )
 
     writer = first.writeStream.outputMode("update").foreachBatch(apply)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def requests_table(spark: SparkSession, target: str) -> DataFrame:
@@ -260,7 +253,6 @@ __all__ = [
     "consolidate_term_counts_stream",
     "serve_requests_stream",
     "read_lemmatized",
-    "current_lines_table",
     "replies",
     "quarantined",
     "hourly_volume",

@@ -14,6 +14,7 @@ from lemmata.session import work_path
 from lemmata.sources.lexicon import Lexicon
 from lemmata.sources.tables import table_path
 from lemmata.streaming import streams
+from lemmata.streaming.lemma_counts import count_lemmas_stream, lemma_counts
 from tests.conftest import assert_same_rows, duck, rows_of
 from tests.payload_model import judged_requests
 
@@ -79,6 +80,15 @@ def test_stream_lemmatize_records_restarts(spark, odd_dir, lexicon, tmp_path):
     assert_same_rows(streams.read_lemmatized(spark, target), expected)
 
 
+def test_stream_lemma_counts_restarts(spark, odd_dir, lexicon, tmp_path):
+    lines, counts = str(tmp_path / "lines"), str(tmp_path / "counts")
+    _run_in_two_parts(
+        spark, "text_records", odd_dir, tmp_path,
+        lambda src, cp: count_lemmas_stream(spark, src, lexicon, lines, counts, cp, max_files_per_trigger=1),
+    )
+    assert_same_rows(lemma_counts(spark, counts), duck(ref.LEMMA_FREQUENCIES_SQL, odd_dir))
+
+
 def test_stream_term_counts_restarts(spark, odd_dir, lexicon, tmp_path):
     result = str(tmp_path / "result")
     sums = str(tmp_path / "sums")
