@@ -118,6 +118,33 @@ def serve_requests_job(
     return spark.read.parquet(output_path)
 
 
+def split_requests_job(
+    spark: SparkSession, requests_path: str, lexicon_root: str, output_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Judge every logged request once and write valid and rejected ones apart, the latter with their reason.
+
+    Both lie under ``output_path``, in the folders ``rejected=false`` and ``rejected=true``.
+    """
+    from lemmata.sources.payloads import validate_payloads
+    from lemmata.sources.tables import LEMMA_REQUESTS_SCHEMA
+
+    requests = read_parquet(spark, requests_path, LEMMA_REQUESTS_SCHEMA)
+    judged = validate_payloads(requests, Lexicon.load(spark, lexicon_root))
+    judged = judged.select("request_id", "received_at", "route", "lang", "body", "error", F.col("error").isNotNull().alias("rejected"))
+    write_table(judged, output_path, ["rejected"])
+    stored = spark.read.schema(judged.schema).parquet(output_path)
+    return stored.where("not rejected").drop("rejected", "error"), stored.where("rejected").drop("rejected")
+
+
+def audit_lexicon_job(spark: SparkSession, imports_path: str, quarantine_path: str) -> DataFrame:
+    """Write the delivered lexicon lines that installation drops or that look wrong, each with its reason."""
+    from lemmata.operators.lexicon_checks import lexicon_audit
+    from lemmata.sources.lexicon import read_imports
+
+    write_table(lexicon_audit(read_imports(spark, imports_path)), quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 def quarantine_text_records_job(
     spark: SparkSession, records_path: str, lexicon_root: str, quarantine_path: str, clean_path: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -185,8 +185,12 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request judged on its earliest delivery: null error or the reason."""
-    return _validated(spark, data_dir).select("request_id", "route", "error")
+    """Each logged request judged on its earliest delivery, from the tables of valid and of rejected requests."""
+    root = work_path(tune_session(spark), "lexicon")
+    jobs.install_lexicon(spark, table_path(data_dir, "lexicon_imports"), root)
+    valid, rejected = jobs.split_requests_job(spark, table_path(data_dir, "lemma_requests"), root, work_path(spark, "judged-requests"))
+    columns = ["request_id", "route", "error"]
+    return valid.withColumn("error", F.lit(None).cast("string")).select(*columns).union(rejected.select(*columns))
 
 
 def parse_lines_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,10 +417,8 @@ def lexicon_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lexicon lines that installation drops or that look wrong, with a reason."""
-    from lemmata.operators.lexicon_checks import lexicon_audit as audit
-
-    return audit(_imports(spark, data_dir))
+    """Delivered lexicon lines that installation drops or that look wrong, written to quarantine with a reason."""
+    return jobs.audit_lexicon_job(tune_session(spark), table_path(data_dir, "lexicon_imports"), work_path(spark, "lexicon-quarantine"))
 
 
 def lexicon_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,13 +595,13 @@ def stream_consolidate_term_counts(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(result).select("batch_id", "lang", "lemma", "term", "freq", "variants", "total")
 
 
-def _stream_requests(spark: SparkSession, data_dir: str) -> str:
+def _stream_requests(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> str:
     from lemmata.streaming.streams import serve_requests_stream
 
     target = work_path(spark, "stream-requests")
     serve_requests_stream(
         spark, table_path(data_dir, "lemma_requests"), _installed(spark, data_dir), target,
-        work_path(spark, "stream-requests-checkpoint"),
+        work_path(spark, "stream-requests-checkpoint"), quarantine,
     )
     return target
 
@@ -622,7 +624,21 @@ def stream_request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests routed to a quarantine table from the streamed log."""
     from lemmata.streaming.streams import quarantined
 
-    return quarantined(spark, _stream_requests(spark, data_dir))
+    quarantine = work_path(spark, "stream-quarantine")
+    _stream_requests(spark, data_dir, quarantine)
+    return quarantined(spark, quarantine)
+
+
+def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests left without a reply for over six hours, from the streamed request and serving logs."""
+    from lemmata.streaming.waiting_requests import follow_requests_stream, overdue_requests
+
+    target = work_path(spark, "waiting-requests")
+    follow_requests_stream(
+        spark, table_path(data_dir, "lemma_requests"), table_path(data_dir, "served_requests"), target,
+        work_path(spark, "waiting-requests-checkpoint"),
+    )
+    return overdue_requests(spark, target)
 
 
 def stream_request_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,8 +183,22 @@ REQUESTS_TABLE_SCHEMA = T.StructType(
 )
 
 
+QUARANTINE_SCHEMA = T.StructType([f for f in REQUESTS_TABLE_SCHEMA.fields if f.name != "response"])
+
+
+def _quarantine(spark: SparkSession, target: str, judged: DataFrame) -> None:
+    """Put rejected requests into the quarantine table; one judged valid later stays there without an error."""
+    columns = [f.name for f in QUARANTINE_SCHEMA.fields]
+    merge_partitions(
+        spark, target=target, schema=QUARANTINE_SCHEMA, updates=judged, key=["request_id"], partition_by=["bucket"],
+        merge=lambda both: both.groupBy("request_id")
+        .agg(F.max(F.struct("fresh", *columns)).alias("w"), F.bool_and("fresh").alias("is_new"))
+        .where("w.error is not null or not is_new").select("w.*"),
+    )
+
+
 def serve_requests_stream(
-    spark: SparkSession, requests_path: str, lexicon: Lexicon, target: str, checkpoint: str,
+    spark: SparkSession, requests_path: str, lexicon: Lexicon, target: str, checkpoint: str, quarantine: str | None = None,
     buckets: int = DEFAULT_BUCKETS, available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Answer logged requests as they arrive, one reply per request_id.
@@ -192,6 +206,7 @@ def serve_requests_stream(
     The earliest delivery of each request is kept in the state store, so a
     redelivery or retry in a later micro-batch changes nothing, while an
     earlier copy that arrives late replaces the reply built from a later one.
+    Rejected requests are also written to the table at ``quarantine``, if given.
     """
     checkpoint_root(large_state(spark))
     allow_repeated_keys(spark)
@@ -209,7 +224,7 @@ def serve_requests_stream(
         table = validated.select("request_id", "received_at", "route", "lang", "body", "error").join(
             replies.select("request_id", "response"), "request_id", "left"
         )
-        merge_partitions(
+        stored = merge_partitions(
             spark, target=target, schema=REQUESTS_TABLE_SCHEMA,
             updates=table.withColumn("bucket", key_bucket(["request_id"], buckets)),
             key=["request_id"], partition_by=["bucket"],
@@ -217,6 +232,8 @@ def serve_requests_stream(
             .agg(F.min(F.struct(*[f.name for f in REQUESTS_TABLE_SCHEMA.fields if f.name != "request_id"])).alias("w"))
             .select("request_id", "w.*"),
         )
+        if quarantine is not None:
+            _quarantine(spark, quarantine, stored.join(rows.select("request_id"), "request_id", "left_semi"))
 
     writer = first.writeStream.outputMode("update").foreachBatch(apply)
     return run_stream(writer, checkpoint, available_now)
@@ -232,9 +249,9 @@ def replies(spark: SparkSession, target: str, route: str) -> DataFrame:
     return t.where(F.col("route") == route).select("request_id", "lang", "error", "response")
 
 
-def quarantined(spark: SparkSession, target: str) -> DataFrame:
-    """Rejected requests with their reason, raw language, body and first receipt time."""
-    t = requests_table(spark, target)
+def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Rejected requests with their reason, raw language, body and first receipt time, from the quarantine table."""
+    t = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
     return t.where(F.col("error").isNotNull()).select("request_id", "route", "lang", "error", "body", "received_at")
 
 

@@ -15,6 +15,7 @@ from lemmata.sources.lexicon import Lexicon
 from lemmata.sources.tables import table_path
 from lemmata.streaming import streams
 from lemmata.streaming.lemma_counts import count_lemmas_stream, lemma_counts
+from lemmata.streaming.waiting_requests import follow_requests_stream, overdue_requests
 from tests.conftest import assert_same_rows, duck, rows_of
 from tests.payload_model import judged_requests
 
@@ -102,10 +103,10 @@ def test_stream_term_counts_restarts(spark, odd_dir, lexicon, tmp_path):
 
 
 def test_stream_requests_restarts(spark, odd_dir, lexicon, tmp_path):
-    target = str(tmp_path / "target")
+    target, quarantine = str(tmp_path / "target"), str(tmp_path / "quarantine")
     _run_in_two_parts(
         spark, "lemma_requests", odd_dir, tmp_path,
-        lambda src, cp: streams.serve_requests_stream(spark, src, lexicon, target, cp),
+        lambda src, cp: streams.serve_requests_stream(spark, src, lexicon, target, cp, quarantine),
     )
     table = streams.requests_table(spark, target).toPandas()
     assert not table.request_id.duplicated().any()
@@ -114,6 +115,10 @@ def test_stream_requests_restarts(spark, odd_dir, lexicon, tmp_path):
     judged = judged_requests(requests, set(pairs.itertuples(index=False, name=None)))
     cols = ["request_id", "route", "error"]
     assert rows_of(table, cols) == rows_of(judged, cols)
+    set_aside = streams.quarantined(spark, quarantine).toPandas()
+    assert rows_of(set_aside, cols) == rows_of(judged[judged.error.notna()], cols)
+    first = requests.groupby("request_id").received_at.min()
+    assert [first[r.request_id].timestamp() for r in set_aside.itertuples()] == [r.received_at.timestamp() for r in set_aside.itertuples()]
     batch = jobs.serve_requests_job(
         spark, table_path(odd_dir, "lemma_requests"), lexicon_root(lexicon), str(tmp_path / "batch"), "lines"
     ).toPandas()
@@ -125,3 +130,20 @@ def test_stream_requests_restarts(spark, odd_dir, lexicon, tmp_path):
 
 def lexicon_root(lexicon: Lexicon) -> str:
     return lexicon.table.inputFiles()[0].rsplit("/model=", 1)[0]
+
+
+def test_stream_overdue_requests_restarts(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "target")
+    served_path = table_path(odd_dir, "served_requests")
+    _run_in_two_parts(
+        spark, "lemma_requests", odd_dir, tmp_path,
+        lambda src, cp: follow_requests_stream(spark, src, served_path, target, cp),
+    )
+    requests = pd.read_parquet(table_path(odd_dir, "lemma_requests")).sort_values("received_at")
+    replies = pd.read_parquet(served_path).groupby("request_id").served_at.min()
+    first = requests.drop_duplicates("request_id").set_index("request_id")
+    first["served_at"] = replies.reindex(first.index)
+    late = first.served_at.fillna(requests.received_at.max()) - first.received_at > pd.Timedelta(hours=6)
+    assert 0 < late.sum() < len(first)
+    expected = first[late].reset_index()[["request_id", "route", "received_at", "served_at"]]
+    assert_same_rows(overdue_requests(spark, target), expected)
