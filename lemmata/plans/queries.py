@@ -112,10 +112,13 @@ def lemmatize_as_of_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lemmatize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines of each batch renumbered 0..n-1 in ascending key order."""
-    lem = _current_lemmatized(spark, data_dir)
-    numbered = number_within_groups(lem, "batch_id", "line_key", "line_no")
-    return numbered.select("batch_id", "line_no", "lemmatized", "error")
+    """Current lines of each batch renumbered 0..n-1 in ascending key order.
+
+    Only the keys are sorted and numbered; the numbers then join the lemmatized texts.
+    """
+    keys = ["batch_id", "line_key"]
+    numbers = number_within_groups(_records(spark, data_dir).select(*keys).distinct(), *keys, "line_no")
+    return _current_lemmatized(spark, data_dir).join(numbers, keys).select("batch_id", "line_no", "lemmatized", "error")
 
 
 def install_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
