@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lemmata.functions.text import has_letter
+from lemmata.functions.text import counted_items, has_letter
 
 LONGEST = 4
 
@@ -13,9 +13,9 @@ LONGEST = 4
 def term_counts(lines: DataFrame) -> DataFrame:
     """Runs of 2 to 4 words that occur at least twice in their language: ``lang, lemmas, occurrences, lines``.
 
-    ``lines`` has ``batch_id``, ``line_key``, ``lang`` and ordered ``lemmas``. A word is a lemma with a letter and
-    without a space; runs don't cross other lemmas. Runs are counted within each line first, so that a language's
-    commonest ones reach their shuffle as partial counts.
+    ``lines`` has ``lang`` and ordered ``lemmas``. A word is a lemma with a letter and
+    without a space; runs don't cross other lemmas. Runs are marked within their line, so that
+    they reach their shuffle as partial counts and without a line's key.
     """
     words = F.transform("lemmas", lambda x: F.when(has_letter(x) & ~F.contains(x, F.lit(" ")), x))
 
@@ -24,11 +24,10 @@ def term_counts(lines: DataFrame) -> DataFrame:
         found = F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.slice("words", i, n))
         return F.filter(found, lambda run: ~F.exists(run, lambda word: word.isNull()))
 
-    found = lines.withColumn("words", words).select(
-        "batch_id", "line_key", "lang", F.explode(F.concat(*[runs(n) for n in range(2, LONGEST + 1)])).alias("lemmas")
+    found = lines.select("lang", words.alias("words")).select(
+        "lang", F.inline(counted_items(F.concat(*[runs(n) for n in range(2, LONGEST + 1)]))).alias("lemmas", "new")
     )
-    in_line = found.groupBy("batch_id", "line_key", "lang", "lemmas").agg(F.count(F.lit(1)).alias("n"))
-    counted = in_line.groupBy("lang", "lemmas").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("lines"))
+    counted = found.groupBy("lang", "lemmas").agg(F.count(F.lit(1)).alias("occurrences"), F.sum("new").alias("lines"))
     return counted.where("occurrences >= 2")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lemmata.operators.analysis import LINE, form_counts, frequencies_of_forms
-from lemmata.operators.lemmatize import token_rows
+from lemmata.operators.lemmatize import lines_with_lemmas
 from lemmata.operators.upsert import DEFAULT_BUCKETS, key_bucket, merge_partitions
 from lemmata.session import checkpoint_root
 from lemmata.sources.lexicon import Lexicon
@@ -92,7 +92,7 @@ def count_lemmas_stream(
         lines = _merge(spark, lines_path, LINES_SCHEMA, latest, line, epoch, lambda old, new: F.least(old, new))
         versions = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v")), F.struct(F.lit(1).alias("sign"), F.col("now").alias("v")))
         replaced = lines.where(F.col("epoch") == epoch).select(*line, F.inline(versions)).select(*line, "sign", "v.text", "v.lang")
-        counts = form_counts(token_rows(replaced, lexicon, keys=[*line, "sign"]), [*line, "sign"], "sign").where("n <> 0")
+        counts = form_counts(lines_with_lemmas(replaced, lexicon, keys=[*line, "sign"]), "sign").where("n <> 0")
         counts = counts.select("lang", "lemma", "token", F.col("n").alias("now"), key_bucket(["lang", "lemma"], buckets).alias("bucket"))
         _merge(
             spark, counts_path, COUNTS_SCHEMA, counts, ["lang", "lemma", "token"], epoch,

@@ -37,7 +37,7 @@ def test_lemmas_are_the_same_within_rows_and_by_a_join(spark, limit):
     }
 
 
-def test_texts_are_neither_taken_apart_nor_given_thesample_lexicon(spark):
+def test_texts_are_neither_taken_apart_nor_given_the_lexicon(spark):
     out = lemmatize_rows(sample_lines(spark), sample_lexicon(spark), keys=["id"])
     for columns in (["lemmas"], ["lemmatized", "error"], ["lemmas", "lemmatized"]):
         plan = plan_of(out.select("id", *columns))
