@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+from urllib.parse import unquote
 
 from lemmata.operators.lemmatize import lemmatize_rows
+from lemmata.sources import tables
 from lemmata.sources.lexicon import Lexicon
 from lemmata.sources.tables import read_texts, table_path
 from tests.conftest import duck
@@ -65,3 +67,15 @@ def test_fixed_language_for_files_without_a_language_column(spark, tmp_path):
     out = lemmatize_rows(df, _lexicon(spark), keys=["id"])
     got = sorted((r.id, r.lang, r.lemmatized) for r in out.collect())
     assert got == [(1, "en", "cat"), (2, "en", None)]
+
+
+def test_a_tree_of_many_files_is_listed_some_folders_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LISTED_FILES", 3)
+    texts = {f"{a}/{b}/{n}.txt": f"{a} {b} {n}" if n else "" for a in "xy" for b in ("1", "2 [é]") for n in range(3)} | {"top.txt": "top", "x/own.txt": "own"}
+    for name, text in (texts | {"_skipped/a.txt": "a", "x/.hidden.txt": "b"}).items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+    df = read_texts(spark, str(tmp_path / "in"), "text", options={"recursiveFileLookup": "true"})
+    rows = df.collect()
+    assert {unquote(r.path).partition("/in/")[2]: r.text for r in rows} == texts and len(rows) == len(texts)
+    assert not any(name.endswith(".txt") for name in df.inputFiles())
