@@ -49,3 +49,25 @@ def test_valid_and_rejected_requests_are_written_apart(spark, odd_dir, tmp_path)
     valid = spark.read.parquet(f"{out}/rejected=false").toPandas()
     assert rows_of(rejected, ["request_id", "error"]) == rows_of(judged[judged.error.notna()], ["request_id", "error"])
     assert set(valid.request_id) == set(judged[judged.error.isna()].request_id)
+
+
+def test_new_lines_rewrite_only_the_weeks_of_lines_they_correct(spark, tmp_path):
+    lexicon = Lexicon(spark.createDataFrame([("lemma", "fr", "chats", "chat")], "model string, lang string, form string, lemma string"))
+    target, start = str(tmp_path / "lines"), datetime.datetime(2024, 5, 2)
+
+    def submit(*lines):
+        rows = [(1, key, "fr", text, "made up", start + datetime.timedelta(days=day)) for key, text, day in lines]
+        upsert_lemmatized(spark, target, spark.createDataFrame(rows, TEXT_RECORDS_SCHEMA), lexicon)
+        return {r.line_key: r.lemmatized for r in read_lemmatized(spark, target).collect()}
+
+    submit(*[(key, "chats", 0) for key in range(50)])
+    first = _files(target)
+    submit(*[(key, "chats", 7) for key in range(50, 100)])
+    assert first <= _files(target)
+    second = _files(target) - first
+    # The only line of a week, corrected in another one.
+    submit((100, "chats", 14))
+    found = submit((100, "les chats", 21), (3, "un", 21), (4, "late", -7))
+    assert found == {**dict.fromkeys(range(100), "chat"), 3: "un", 100: "les chat"}
+    assert second <= _files(target) and not first & _files(target)
+    assert not list((tmp_path / "lines").glob("_temporary*"))
