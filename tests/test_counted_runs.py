@@ -1,4 +1,4 @@
-"""Terms of lines: counted as plain Python does, and shuffled without more than is needed for that."""
+"""Terms and phrases of lines: counted as plain Python does, and shuffled without more than is needed for that."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from lemmata.operators.phrases import phrase_mentions
 from lemmata.operators.terms import term_counts
 
 
@@ -32,3 +33,14 @@ def test_all_terms_that_begin_at_a_word_are_shuffled_as_one_row(spark):
     expected = {run: (n, in_lines[run]) for run, n in occurrences.items() if n > 1}
     assert {(r.lang, *r.lemmas): (r.occurrences, r.lines) for r in found.collect()} == expected
     assert set(exchanged(found)) == {"lang, a, b, 3"}
+
+
+def test_mentions_are_counted_before_they_are_shuffled(spark):
+    lines = [(1, key, lang, lemmas) for key, (lang, lemmas) in enumerate(made_up_lines())]
+    table = spark.createDataFrame(lines, "batch_id long, line_key long, lang string, lemmas array<string>").selectExpr("*", "timestamp_seconds(line_key) AS submitted_at")
+    phrases = [("en", "a b", 2), ("en", "a d e", 2), ("de", "b a b", 3), ("de", "c", 1), ("en", "7 7 7 7", 4)]
+    found = phrase_mentions(spark.createDataFrame(phrases, "lang string, phrase string, tokens int"), table)
+    for r in found.selectExpr("*", "unix_seconds(first_at) AS first").collect():
+        places = [key for _, key, lang, words in lines for i in range(len(words) - r.tokens + 1) if lang == r.lang and " ".join(words[i : i + r.tokens]) == r.phrase]
+        assert (r.mentions, r.lines, r.first) == (len(places), len(set(places)), min(places, default=None))
+    assert not any("line_key" in keys for keys in exchanged(found))
