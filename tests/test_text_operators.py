@@ -50,6 +50,20 @@ def test_links_skip_lemmas_without_letters(spark):
     assert rank_lemmas(links.limit(0)).count() == 0
 
 
+def test_each_round_of_ranking_passes_values_on_once(spark, monkeypatch):
+    links = spark.createDataFrame([("de", "a", "b", 2), ("de", "b", "c", 1)], "lang string, a string, b string, weight long")
+    joins = []
+    store = type(links).checkpoint
+
+    def counted(df, *args, **kwargs):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(links), "checkpoint", counted)
+    assert rank_lemmas(links).count() == 3
+    assert max(joins) == 2
+
+
 def test_planted_topics_are_recovered(spark, tmp_path):
     # Made-up lines, each from one of three groups of words and with some words that all lines share.
     pick = random.Random(3)
