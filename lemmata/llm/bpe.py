@@ -123,9 +123,9 @@ class WordEncoder:
         self._vocabulary = model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self._guessing = guess
-        self._table = MergeTable(self._vocabulary, merges)
         self._model = self._library.model
-        self._guessed = {t: i for t, i in self._vocabulary.items() if self._table.sound[i]}
+        self._table = MergeTable(self._vocabulary, merges) if guess else None
+        self._guessed = {t: i for t, i in self._vocabulary.items() if self._table.sound[i]} if guess else {}
         self._longest = max(map(len, self._vocabulary))
         self._reach: dict[str, int] = {}  # length of the longest token that starts with these five characters
         for token in self._guessed:

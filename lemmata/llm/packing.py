@@ -87,32 +87,46 @@ def plan_best_fit(histogram: dict[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+class EarlierRows:
+    """Counts, for each row of a partition, how many rows before it are equally long."""
+
+    def __init__(self) -> None:
+        self._seen: dict[int, int] = {}
+
+    def of(self, lengths: np.ndarray) -> np.ndarray:
+        """The counts for the partition's next rows."""
+        found, which, counts = np.unique(lengths, return_inverse=True, return_counts=True)
+        before = np.array([self._seen.get(n, 0) for n in found.tolist()], np.int64)
+        out = np.empty(len(which), np.int64)
+        out[np.argsort(which, kind="stable")] = np.arange(len(which)) + np.repeat(before - np.cumsum(counts) + counts, counts)
+        self._seen.update(zip(found.tolist(), (before + counts).tolist(), strict=True))
+        return out
+
+
 @arrow_udf(LongType())
 def _earlier_in_part(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """For each row, how many rows before it in its partition are equally long."""
-    seen: dict[int, int] = {}
+    earlier = EarlierRows()
     for batch in lengths:
-        found, which, counts = np.unique(batch.to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
-        before = np.array([seen.get(n, 0) for n in found.tolist()], np.int64)
-        out = np.empty(len(which), np.int64)
-        out[np.argsort(which, kind="stable")] = np.arange(len(which)) + np.repeat(before - np.cumsum(counts) + counts, counts)
-        seen.update(zip(found.tolist(), (before + counts).tolist(), strict=True))
-        yield pa.array(out)
+        yield pa.array(earlier.of(batch.to_numpy(zero_copy_only=False)))
 
 
-def pack(pieces: DataFrame, length_column: str, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, length_column: str, capacity: int, earlier_column: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that are ``length_column`` tokens long.
 
     Lengths must lie between 1 and ``capacity``; an empty table stays empty. Sequences have no gaps
     and no overlaps. All other columns are kept; columns named ``sequence_id`` or ``offset`` are replaced.
+    ``earlier_column``, which is left out of the result, may name what :class:`EarlierRows` counted in the
+    rows' present partitions. They are then counted by no Python process of their own.
     """
     spark = pieces.sparkSession
+    length = F.col(length_column).cast("long")
     rows = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"),
-            F.col(length_column).cast("long").alias("slot_length"),
+        pieces.select(
+            F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset", earlier_column)]).alias("row"),
+            length.alias("slot_length"),
             F.spark_partition_id().alias("part"),
-            _earlier_in_part(F.col(length_column).cast("long")).alias("local"),
+            (F.col(earlier_column) if earlier_column else _earlier_in_part(length)).alias("local"),
         ),
         "pieces",
     )
@@ -140,16 +154,22 @@ def pack(pieces: DataFrame, length_column: str, capacity: int) -> DataFrame:
 def token_pieces(tokenizer_json: str, capacity: int, end_id: int):
     """A column function: text to its token ids in pieces, each little-endian unsigned 32-bit integers.
 
-    A null text counts as an empty one. Every text ends with ``end_id`` and so has one piece at least.
+    A null text counts as an empty one. Every text ends with ``end_id`` and so has one piece at least. Each piece
+    comes with its count of :class:`EarlierRows`, so that a task needs one Python process, not two.
     """
 
-    @arrow_udf("array<binary>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        out = []
-        for ids in word_encoder(tokenizer_json, guess=False).encode_batch(texts.to_pylist()):
-            ids += end_id.to_bytes(4, "little")
-            out.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
-        return pa.array(out, pa.list_(pa.binary()))
+    @arrow_udf("array<struct<ids:binary,earlier:bigint>>")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, earlier = word_encoder(tokenizer_json, guess=False), EarlierRows()
+        for texts in batches:
+            out, ends = [], [0]
+            for ids in encoder.encode_batch(t.as_py() for t in texts):
+                ids += end_id.to_bytes(4, "little")
+                out += [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
+                ends.append(len(out))
+            lengths = np.fromiter(map(len, out), np.int64, len(out)) // 4
+            found = pa.StructArray.from_arrays([pa.array(out, pa.binary()), pa.array(earlier.of(lengths))], ["ids", "earlier"])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     return pieces
 
@@ -164,15 +184,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         pieces = token_pieces(f.read(), capacity, end_id)
-    cut = docs.select("doc_id", F.posexplode(pieces(F.col("text"))).alias("piece", "ids")).select(
+    cut = docs.select("doc_id", F.posexplode(pieces(F.col("text"))).alias("piece", "cut")).select("doc_id", "piece", "cut.*").select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
         (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"),
         *["ids"] * with_ids,
+        "earlier",
     )
-    return pack(cut, "length", capacity)
+    return pack(cut, "length", capacity, "earlier")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

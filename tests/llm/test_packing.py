@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from lemmata.llm import packing
 from lemmata.llm.packing import pack, pack_documents, packed_documents, plan_best_fit
+from lemmata.llm.tables import materialize
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -105,3 +107,18 @@ def test_tables_are_packed_tightly(spark, request, which):
 def test_empty_table_stays_empty(spark):
     rows = pack(spark.createDataFrame([], "length int, sequence_id string"), "length", 10)
     assert rows.columns == ["length", "sequence_id", "offset"] and rows.count() == 0
+
+
+def test_a_task_needs_one_python_process(spark, monkeypatch):
+    """A second one beside the tokenizer would double the memory that tasks hold."""
+    written = []
+
+    def recorded(df, name):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(packing, "materialize", recorded)
+    docs = spark.createDataFrame([(i, "a " * (i % 7)) for i in range(50)], "doc_id bigint, text string")
+    rows = pack_documents(docs, VOCABULARY, capacity=4).collect()
+    check_layout(rows, 4)
+    assert [plan.count("ArrowEvalPython") for plan in written] == [1]
