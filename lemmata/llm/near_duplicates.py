@@ -108,6 +108,18 @@ def _linked(size: int, percent: int):
     return linked
 
 
+def likeliest_hubs(placed: DataFrame, turn: int) -> DataFrame:
+    """For each node (``a``), the hub (``b``) that it shares most buckets with, if they aren't connected.
+
+    ``placed`` has the ``key``, ``node`` and ``root`` of each bucket's nodes; the hub of a bucket depends on ``turn``.
+    A node of a large group meets many hubs, but only one of them is returned.
+    """
+    order = F.xxhash64("node", F.lit(turn))
+    hubs = placed.groupBy("key").agg(F.min_by("node", order).alias("b"), F.min_by("root", order).alias("root_b"))
+    met = placed.join(hubs, "key").where("root <> root_b").groupBy(F.col("node").alias("a"), "b").agg(F.count("key").alias("keys"))
+    return met.groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``group``, equal for documents that links connect.
 
@@ -164,13 +176,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     placed = buckets.withColumn("root", F.col("node"))
     roots = marks.sparkSession.createDataFrame([], "node bigint, root bigint")
     for turn in range(STAR_ROUNDS):
-        order = F.xxhash64("node", F.lit(turn))
-        hubs = placed.groupBy("key").agg(F.min_by("node", order).alias("b"), F.min_by("root", order).alias("root_b"))
-        stars = placed.join(hubs, "key").where("root <> root_b").select(F.col("node").alias("a"), "b").distinct()
+        stars = likeliest_hubs(placed, turn)
         sketched = stars.join(marks.toDF("a", "n_shingles_a", "sketch_a"), "a").join(marks.toDF("b", "n_shingles_b", "sketch_b"), "b")
-        difference = _least_difference("sketch_a", "sketch_b")
-        likeliest = sketched.where(_may_link(percent)).groupBy("a").agg(F.min_by("b", difference).alias("b"))
-        links = verified(likeliest, f"star-{turn}")
+        links = verified(sketched.where(_may_link(percent)).select("a", "b"), f"star-{turn}")
         if links.isEmpty():
             break
         roots = connected_components(roots.toDF("a", "b").union(links))

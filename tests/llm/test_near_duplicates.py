@@ -8,10 +8,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lemmata.llm import near_duplicates
 from lemmata.llm.components import connected_components
-from lemmata.llm.near_duplicates import document_groups, similar_documents
+from lemmata.llm.near_duplicates import document_groups, likeliest_hubs, similar_documents
 from lemmata.llm.shingle_sets import all_sets, signatures, sketch_difference, sketches, whole_sketches
 
 
@@ -139,3 +140,14 @@ def test_whole_sketches_never_overrate_a_difference_and_tell_long_texts_apart():
             assert sketch_difference(found[a], found[b]) <= len(own[a] ^ own[b])
     assert sketch_difference(found[0], found[1]) > 0
     assert sketch_difference(found[0], found[3]) > 9000 // 2
+
+
+def test_a_node_is_compared_with_one_hub_however_many_it_meets(spark):
+    buckets = [(k, n) for k in range(40) for n in range(12) if (k * 7 + n * 5) % 11 > 2]
+    placed = spark.createDataFrame([(k, n, n) for k, n in buckets], "key long, node long, root long")
+    found = {r.a: r.b for r in likeliest_hubs(placed, 0).collect()}
+    assert likeliest_hubs(placed, 0).count() == len(found) >= 10
+    keys = {n: {k for k, m in buckets if m == n} for n in range(12)}
+    assert all(a != b and keys[a] & keys[b] for a, b in found.items())
+    connected = placed.withColumn("root", F.lit(0).cast("long"))
+    assert likeliest_hubs(connected, 0).isEmpty()
