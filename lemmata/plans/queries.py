@@ -663,9 +663,11 @@ def lemmatize_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines lemmatized with the lexicon, unknown word tokens guessed by learned rules."""
     from lemmata.operators.rules import fallback_lexicon
 
-    installed = installed_lexicon(_imports(spark, data_dir))
-    tokens = current_token_rows(spark, data_dir, Lexicon(installed)).select(
+    lexicon = _lexicon(spark, data_dir)
+    records = _records(spark, data_dir)
+    tokens = token_rows(current_records(records), lexicon, keys=["batch_id", "line_key"]).select(
         resolve_model("lang").alias("model"), F.col("model_lang").alias("lang"), "token", "known"
     )
-    extended = Lexicon(fallback_lexicon(installed, tokens))
-    return lemmatize_records(_records(spark, data_dir), extended)
+    # Stored, so that the lines' tokens are searched for unknown ones only once.
+    extended = Lexicon(fallback_lexicon(lexicon.table, tokens), materialize=True)
+    return lemmatize_records(records, extended)
